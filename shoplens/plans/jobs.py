@@ -417,3 +417,41 @@ def cold_start_share(spark: SparkSession, base_dir: str) -> DataFrame:
     resolved = collaborative.resolve_users(p.searchable(), p.user_lookup())
     return collaborative.cold_start_share(cands, known, resolved)
 
+
+
+# --- models supplied by the caller ------------------------------------------------
+
+def embed_product_texts(spark: SparkSession, base_dir: str, encoder_factory, batch_size: int = 64,
+                        max_length: int = 256) -> DataFrame:
+    """Unit vector per current product from its text, with the caller's encoder."""
+    from ..operators.inference import embed_texts
+    texts = _p(spark, base_dir).products_current().select("item_id", "product_text")
+    return embed_texts(texts, "product_text", encoder_factory, ["item_id"], batch_size, max_length)
+
+
+def embed_queries(spark: SparkSession, base_dir: str, encoder_factory, batch_size: int = 64,
+                  max_length: int = 256) -> DataFrame:
+    """Vector per distinct query text of the request table, with the caller's encoder."""
+    from ..operators.inference import embed_distinct
+    reqs = _p(spark, base_dir).requests().select("query")
+    return embed_distinct(reqs, "query", encoder_factory, batch_size=batch_size, max_length=max_length)
+
+
+def mean_pool_tokens(spark: SparkSession, base_dir: str, encoder_factory, batch_size: int = 64,
+                     max_length: int = 256) -> DataFrame:
+    """Per current product, the masked mean of the encoder's token vectors (pooled in Spark)."""
+    from ..functions.vectors import mean_pool
+    from ..operators.inference import token_states
+    texts = _p(spark, base_dir).products_current().select("item_id", "product_text")
+    states = token_states(texts, "product_text", encoder_factory, ["item_id"], batch_size, max_length)
+    return states.select("item_id", F.size("mask").alias("n_tokens"),
+                         mean_pool("token_vectors", "mask").alias("pooled"))
+
+
+def generate_rewrites(spark: SparkSession, base_dir: str, generator_factory, max_new_tokens: int = 220,
+                      attempt: int = 1) -> DataFrame:
+    """Run the caller's language model on every rewrite prompt; only the completion is kept."""
+    p = _p(spark, base_dir)
+    prompts = rewrite.rewrite_prompts(_stored_documents(p)).select("request_id", "prompt")
+    out = rewrite.generate_text(prompts, generator_factory, "prompt", max_new_tokens, attempt=attempt)
+    return out.withColumn("finished_at", F.current_timestamp())
