@@ -102,6 +102,23 @@ def _search_kernel(k: int | None, metric: str, q_id: str, q_vec: str, i_id: str,
     return kernel
 
 
+def _output_schema(queries: DataFrame, items: DataFrame, q_id: str, i_id: str) -> T.StructType:
+    return T.StructType([
+        T.StructField(q_id, queries.schema[q_id].dataType), T.StructField(i_id, items.schema[i_id].dataType),
+        T.StructField("score", T.DoubleType()), T.StructField("score_key", T.DoubleType()),
+    ])
+
+
+def grouped_scores(queries: DataFrame, items: DataFrame, keys: list[str], *, k: int | None, metric: str,
+                   q_id: str, q_vec: str, i_id: str, i_vec: str) -> DataFrame:
+    """Score each query against the items sharing its group ``keys``; keep ``k`` per query and group."""
+    kernel = _search_kernel(k, metric, q_id, q_vec, i_id, i_vec, q_id, i_id)
+    schema = _output_schema(queries, items, q_id, i_id)
+    q = queries.select(*keys, q_id, q_vec)
+    i = items.select(*keys, i_id, i_vec)
+    return q.groupBy(*keys).cogroup(i.groupBy(*keys)).applyInPandas(kernel, schema)
+
+
 def blocked_scores(queries: DataFrame, items: DataFrame, *, k: int | None, metric: str = "cosine",
                    q_id: str = "request_id", q_vec: str = "query_vec",
                    i_id: str = "item_id", i_vec: str = "embedding",
@@ -121,14 +138,8 @@ def blocked_scores(queries: DataFrame, items: DataFrame, *, k: int | None, metri
     i = (items.select(F.col(i_id), F.col(i_vec))
          .withColumn("chunk", F.pmod(F.xxhash64(i_id), F.lit(n_chunks)).cast("int"))
          .withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    q_type = queries.schema[q_id].dataType
-    i_type = items.schema[i_id].dataType
-    schema = T.StructType([
-        T.StructField(q_id, q_type), T.StructField(i_id, i_type),
-        T.StructField("score", T.DoubleType()), T.StructField("score_key", T.DoubleType()),
-    ])
-    kernel = _search_kernel(k, metric, q_id, q_vec, i_id, i_vec, q_id, i_id)
-    return q.groupBy("blk", "chunk").cogroup(i.groupBy("blk", "chunk")).applyInPandas(kernel, schema)
+    return grouped_scores(q, i, ["blk", "chunk"], k=k, metric=metric, q_id=q_id, q_vec=q_vec,
+                          i_id=i_id, i_vec=i_vec)
 
 
 def rank_top_k(scored: DataFrame, k: int | None, by: str, item: str, key: str = "score_key",
@@ -196,7 +207,7 @@ def ivf_search(searchable: DataFrame, index: DataFrame, k: int = 10, n_lists: in
     n_probe = n_probe or max(1, int(math.ceil(n_lists / 8)))
     min_candidates = min_candidates or max(k, 4 * k)
     vec_items = index.select("item_id", "title", array_to_vector("embedding").alias("features"), "embedding")
-    km = KMeans(k=n_lists, seed=seed, maxIter=20, featuresCol="features", predictionCol="cell").fit(vec_items)
+    km = KMeans(k=n_lists, seed=seed, maxIter=10, featuresCol="features", predictionCol="cell").fit(vec_items)
     cells = km.transform(vec_items).select("item_id", "title", "embedding", "cell")
     centers = km.clusterCenters()
     spark = index.sparkSession
@@ -214,10 +225,14 @@ def ivf_search(searchable: DataFrame, index: DataFrame, k: int = 10, n_lists: in
             .withColumn("before", F.coalesce(F.sum("cell_size").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                                              F.lit(0))))
     probes = near.filter((F.col("pos") <= n_probe) | (F.col("before") < min_candidates)).select("request_id", "cell")
-    pairs = probes.join(q, "request_id").join(cells, "cell")
-    from ..functions.vectors import cosine
-    scored = pairs.select("request_id", "item_id", "title", cosine("query_vec", "embedding").alias("score"))
-    scored = scored.withColumn("score_key", F.round("score", SCORE_DECIMALS))
+    # A popular cell is split over query blocks, so no group holds all queries probing it.
+    n_blocks = max(1, math.ceil(searchable.count() / 4096))
+    q_keyed = (probes.join(q, "request_id")
+               .withColumn("blk", F.pmod(F.xxhash64("request_id"), F.lit(n_blocks)).cast("int")))
+    i_keyed = cells.withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    scored = grouped_scores(q_keyed, i_keyed, ["cell", "blk"], k=k, metric="cosine", q_id="request_id",
+                            q_vec="query_vec", i_id="item_id", i_vec="embedding")
+    scored = scored.join(index.select("item_id", "title"), "item_id")
     top = rank_top_k(scored, k, "request_id", "item_id")
     return top.select("request_id", F.col("rank").cast("int").alias("rank"), "item_id", "title",
                       F.col("score").alias("semantic_score"))
