@@ -284,6 +284,7 @@ QUERIES["index_upsert"] = QUERIES["build_index"]
 QUERIES["stream_ingest_reviews"] = QUERIES["ingest_reviews"]
 QUERIES["stream_review_stats"] = QUERIES["review_stats"]
 QUERIES["stream_semantic_search"] = QUERIES["retrieve_candidates"]
+QUERIES["stream_quarantine_reviews"] = QUERIES["quarantine_reviews"]
 
 
 def all_sql() -> dict[str, str]:

@@ -11,7 +11,6 @@ changed input or a changed job never reads a stale table.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable
 from pathlib import Path
 
@@ -68,6 +67,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file on the cluster file system, or None when absent."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one line of text to a small file on the cluster file system."""
+    fs, p = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def input_fingerprint(spark: SparkSession, base_dir: str, tables=SOURCE_TABLES) -> str:
     """Size and modification time of every input file, hashed."""
     h = hashlib.sha1(base_dir.rstrip("/").encode())
@@ -124,17 +147,3 @@ class Store:
     def source(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.base_dir, name))
 
-
-def local_dir_of(path: str) -> str | None:
-    """The local folder behind a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path:
-        return path
-    return None
-
-
-def ensure_parent(path: str) -> None:
-    local = local_dir_of(path)
-    if local:
-        os.makedirs(os.path.dirname(local.rstrip("/")), exist_ok=True)
