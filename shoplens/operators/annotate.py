@@ -66,30 +66,35 @@ def buyer_norms(annotated: DataFrame, weights: OverallWeights = OverallWeights()
     return df.withColumn("explanation_rank", score)
 
 
-def _first_by(df: DataFrame, score: str) -> DataFrame:
-    w = Window.partitionBy("request_id").orderBy(F.col(score).desc(), F.col("item_id").asc())
-    return df.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") == 1).drop("_pos")
-
-
-def best_overall(norms: DataFrame) -> DataFrame:
-    """Per request, the row with the highest best-overall score, ties to the lower item id."""
-    return _first_by(norms, "explanation_rank")
+def winners(annotated: DataFrame, overall: OverallWeights = OverallWeights(), value: ValueWeights = ValueWeights(),
+            eps: float = 1e-9) -> DataFrame:
+    """One window pass marking each request's best-overall and best-value rows.
+
+    The overall winner has the highest ``explanation_rank`` (ties to the lower
+    item id). The value norms and ``value_rank`` are computed over the other
+    rows only (the winner is removed before normalising), and the value
+    winner is the best of those; a request with one row has none.
+    """
+    w = Window.partitionBy("request_id")
+    df = buyer_norms(annotated, overall, eps)
+    df = df.withColumn("is_overall", F.row_number().over(
+        w.orderBy(F.col("explanation_rank").desc(), F.col("item_id").asc())) == 1)
 
+    def rest(c):
+        return F.when(~F.col("is_overall"), F.col(c).cast("double"))
 
-def best_value(annotated: DataFrame, overall: DataFrame, weights: ValueWeights = ValueWeights(),
-               eps: float = 1e-9) -> DataFrame:
-    """Per request, the best price-aware pick among the rows other than the overall winner.
+    def rest_norm(c):
+        lo, hi = F.min(rest(c)).over(w), F.max(rest(c)).over(w)
+        return (rest(c) - lo) / ((hi - lo) + F.lit(eps))
 
-    Norms are recomputed after the winner is removed; a request with one
-    top row has no best-value pick.
-    """
-    rest = annotated.join(overall.select("request_id", "item_id"), ["request_id", "item_id"], "left_anti")
-    df = (rest.withColumn("value_bonus", tx.value_bonus("price_bucket"))
-          .withColumn("rating_norm", minmax_norm_eps("avg_rating", eps=eps))
-          .withColumn("review_norm", minmax_norm_eps("review_count", eps=eps)))
-    score = (F.lit(weights.final_score) * F.col("final_score") + F.lit(weights.bonus) * F.col("value_bonus")
-             + F.lit(weights.rating) * F.col("rating_norm") + F.lit(weights.reviews) * F.col("review_norm"))
-    return _first_by(df.withColumn("value_rank", score), "value_rank")
+    df = (df.withColumn("value_bonus", tx.value_bonus("price_bucket"))
+          .withColumn("value_rating_norm", rest_norm("avg_rating"))
+          .withColumn("value_review_norm", rest_norm("review_count")))
+    score = (F.lit(value.final_score) * F.col("final_score") + F.lit(value.bonus) * F.col("value_bonus")
+             + F.lit(value.rating) * F.col("value_rating_norm") + F.lit(value.reviews) * F.col("value_review_norm"))
+    df = df.withColumn("value_rank", F.when(~F.col("is_overall"), score))
+    order = w.orderBy(F.col("is_overall").asc(), F.col("value_rank").desc(), F.col("item_id").asc())
+    return df.withColumn("is_value", (F.row_number().over(order) == 1) & ~F.col("is_overall"))
 
 
 def _slot_array(slots=config.PICK_SLOTS):
@@ -97,26 +102,25 @@ def _slot_array(slots=config.PICK_SLOTS):
                      for i, (s, t) in enumerate(slots, start=1)])
 
 
-def specialized_picks(annotated: DataFrame, overall: DataFrame, value: DataFrame,
-                      slots=config.PICK_SLOTS) -> DataFrame:
-    """Fill the pick slots in order with the best unused row carrying each slot's tag.
+def _tag_array(patterns=config.FEATURE_PATTERNS):
+    return F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(t).alias("tag")) for i, (t, _) in enumerate(patterns, 1)])
+
+
+def _fold_picks(rows, bo, bv, slots=config.PICK_SLOTS):
+    """Fill the slots in order with the best unused row carrying each slot's tag.
 
     Slots depend on each other (a row taken by an earlier slot is not
-    available later), so each request's rows, at most ``k``, are folded over
-    the slot list with ``aggregate``.
+    available later), so the request's rows are folded over the slot list.
     """
     # Sorted ascending on (-final_score, item_id): the first match is the best.
-    rows = annotated.select("request_id", F.struct(
-        (-F.col("final_score")).alias("neg_score"), "item_id", "rank", "key_features").alias("r"))
-    per_req = rows.groupBy("request_id").agg(F.sort_array(F.collect_list("r")).alias("rows"))
-    used = (per_req.join(overall.select("request_id", F.col("item_id").alias("bo")), "request_id", "left")
-            .join(value.select("request_id", F.col("item_id").alias("bv")), "request_id", "left"))
+    ranked = F.sort_array(F.transform(rows, lambda r: F.struct(
+        (-r["final_score"]).alias("neg_score"), r["item_id"].alias("item_id"), r["rank"].alias("rank"),
+        r["key_features"].alias("key_features"))))
     pick_type = "array<struct<slot_order:int,slot:string,item_id:string,rank:int>>"
-    init = F.struct(F.array_compact(F.array("bo", "bv")).alias("used"),
-                    F.array().cast(pick_type).alias("picks"))
+    init = F.struct(F.array_compact(F.array(bo, bv)).alias("used"), F.array().cast(pick_type).alias("picks"))
 
     def step(acc, slot):
-        cands = F.filter(F.col("rows"), lambda x: F.array_contains(x["key_features"], slot["tag"])
+        cands = F.filter(ranked, lambda x: F.array_contains(x["key_features"], slot["tag"])
                          & ~F.array_contains(acc["used"], x["item_id"]))
         best = F.get(cands, 0)
         pick = F.struct(slot["slot_order"].alias("slot_order"), slot["slot"].alias("slot"),
@@ -125,33 +129,84 @@ def specialized_picks(annotated: DataFrame, overall: DataFrame, value: DataFrame
             F.array_append(acc["used"], best["item_id"]).alias("used"),
             F.array_append(acc["picks"], pick).alias("picks"))).otherwise(acc)
 
-    folded = used.select("request_id", F.aggregate(_slot_array(slots), init, step)["picks"].alias("picks"))
-    return folded.select("request_id", F.explode("picks").alias("p")).select(
-        "request_id", "p.slot_order", "p.slot", "p.item_id", "p.rank")
+    return F.aggregate(_slot_array(slots), init, step)["picks"]
+
 
+def _common_tags(rows, n: int, patterns=config.FEATURE_PATTERNS):
+    """Tags carried by most rows; ties to the lowest rank carrying them, then tag order."""
+    def tag_stats(t):
+        having = F.filter(rows, lambda r: F.array_contains(r["key_features"], t["tag"]))
+        return F.struct((-F.size(having)).alias("neg_n"),
+                        F.array_min(F.transform(having, lambda r: r["rank"])).alias("first_rank"),
+                        t["pos"].alias("pos"), t["tag"].alias("tag"))
+    stats = F.filter(F.transform(_tag_array(patterns), tag_stats), lambda x: x["neg_n"] < 0)
+    return F.transform(F.slice(F.sort_array(stats), 1, n),
+                       lambda x: F.struct(x["tag"].alias("tag"), (-x["neg_n"]).cast("bigint").alias("n_products")))
 
-def common_features(annotated: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` tags carried by most of a request's top products.
 
-    Ties go to the tag first seen in rank order, then to the fixed tag order.
+def request_payload(scored: DataFrame, requests: DataFrame | None = None, n_tags: int = 5) -> DataFrame:
+    """One row per request: its top rows, both winners, the picks, common tags and family.
+
+    ``scored`` is the output of ``winners``. The per-request aggregate reuses
+    the window's partitioning, so apart from the request lookup no further
+    shuffle is needed.
     """
-    tags = annotated.select("request_id", "rank", F.explode(F.array_distinct("key_features")).alias("tag"))
-    counted = tags.groupBy("request_id", "tag").agg(
-        F.count(F.lit(1)).alias("n_products"), F.min("rank").alias("first_rank"))
-    counted = counted.withColumn("tag_pos", F.element_at(tx.tag_order(), F.col("tag")))
-    w = Window.partitionBy("request_id").orderBy(F.col("n_products").desc(), F.col("first_rank").asc(),
-                                                 F.col("tag_pos").asc())
-    return (counted.withColumn("position", F.row_number().over(w).cast("int"))
-            .filter(F.col("position") <= n)
-            .select("request_id", "position", "tag", "n_products"))
-
-
-def product_family(annotated: DataFrame, requests: DataFrame) -> DataFrame:
-    """Product family of each request from its query and its top titles together."""
-    titles = annotated.groupBy("request_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", F.coalesce("title", F.lit(""))
-                                                                       .alias("t")))), lambda x: x["t"]), " ")
-        .alias("titles"))
-    q = requests.select("request_id", "query")
-    text = F.concat(F.coalesce("query", F.lit("")), F.lit(" "), F.col("titles"))
-    return titles.join(q, "request_id", "left").select("request_id", tx.product_family(text).alias("family"))
+    others = [c for c in scored.columns if c not in ("request_id", "rank")]
+    per = scored.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("rank", *others))).alias("rows"))
+    if requests is not None:
+        per = per.join(requests.select("request_id", "query"), "request_id", "left")
+    else:
+        per = per.withColumn("query", F.lit(None).cast("string"))
+    rows = F.col("rows")
+    overall = F.get(F.filter(rows, lambda r: r["is_overall"]), 0)
+    value = F.get(F.filter(rows, lambda r: r["is_value"]), 0)
+    titles = F.array_join(F.transform(rows, lambda r: F.coalesce(r["title"], F.lit(""))), " ")
+    text = F.concat(F.coalesce(F.col("query"), F.lit("")), F.lit(" "), titles)
+    return per.select(
+        "request_id", "query", "rows",
+        overall.alias("overall"), value.alias("value"),
+        _fold_picks(rows, overall["item_id"], value["item_id"]).alias("picks"),
+        _common_tags(rows, n_tags).alias("common"),
+        tx.product_family(text).alias("family"),
+    )
+
+
+def payload(annotated: DataFrame, requests: DataFrame | None = None, overall: OverallWeights = OverallWeights(),
+            value: ValueWeights = ValueWeights(), eps: float = 1e-9, n_tags: int = 5) -> DataFrame:
+    """``request_payload`` of ``winners`` of the annotated top rows."""
+    return request_payload(winners(annotated, overall, value, eps), requests, n_tags)
+
+
+def best_overall(pay: DataFrame) -> DataFrame:
+    """Best overall row per request: highest explanation_rank, ties to the lower item id."""
+    o = F.col("overall")
+    return pay.select("request_id", o["item_id"].alias("item_id"), o["rank"].alias("rank"),
+                      o["explanation_rank"].alias("explanation_rank"), o["rating_norm"].alias("rating_norm"),
+                      o["review_norm"].alias("review_norm"), o["helpful_norm"].alias("helpful_norm"),
+                      o["verified_norm"].alias("verified_norm"))
+
+
+def best_value(pay: DataFrame) -> DataFrame:
+    """Best value row per request among the rows other than the overall winner."""
+    v = F.col("value")
+    return pay.filter(v.isNotNull()).select(
+        "request_id", v["item_id"].alias("item_id"), v["rank"].alias("rank"), v["value_bonus"].alias("value_bonus"),
+        v["value_rating_norm"].alias("rating_norm"), v["value_review_norm"].alias("review_norm"),
+        v["value_rank"].alias("value_rank"))
+
+
+def specialized_picks(pay: DataFrame) -> DataFrame:
+    """One row per filled pick slot: ``request_id, slot_order, slot, item_id, rank``."""
+    return pay.select("request_id", F.explode("picks").alias("p")).select(
+        "request_id", "p.slot_order", "p.slot", "p.item_id", "p.rank")
+
+
+def common_features(pay: DataFrame) -> DataFrame:
+    """The most common tags per request: ``request_id, position, tag, n_products``."""
+    return pay.select("request_id", F.posexplode("common").alias("pos", "c")).select(
+        "request_id", (F.col("pos") + 1).cast("int").alias("position"), "c.tag", "c.n_products")
+
+
+def product_family(pay: DataFrame) -> DataFrame:
+    """Product family per request, from its query and all its top titles together."""
+    return pay.select("request_id", "family")

@@ -206,42 +206,34 @@ def buyer_norms(spark: SparkSession, base_dir: str) -> DataFrame:
                      "verified_norm", "explanation_rank")
 
 
-def _overall(p: Pipeline) -> DataFrame:
-    return an.best_overall(an.buyer_norms(p.annotated(), p.settings.overall, p.settings.explain.norm_eps))
+def _payload(p: Pipeline) -> DataFrame:
+    ex = p.settings.explain
+    return an.payload(p.annotated(), p.requests(), p.settings.overall, p.settings.value, ex.norm_eps, ex.common_tags)
 
 
 def best_overall(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best overall product per request."""
-    return _overall(_p(spark, base_dir)).select("request_id", "item_id", "rank", "explanation_rank", "rating_norm",
-                                                "review_norm", "helpful_norm", "verified_norm")
+    return an.best_overall(_payload(_p(spark, base_dir)))
 
 
 def best_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best-value product per request, other than the best overall one."""
-    p = _p(spark, base_dir)
-    df = an.best_value(p.annotated(), _overall(p), p.settings.value, p.settings.explain.norm_eps)
-    return df.select("request_id", "item_id", "rank", "value_bonus", "rating_norm", "review_norm", "value_rank")
+    return an.best_value(_payload(_p(spark, base_dir)))
 
 
 def specialized_picks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The six feature-based pick slots per request, filled in order without reuse."""
-    p = _p(spark, base_dir)
-    ann = p.annotated()
-    overall = _overall(p)
-    value = an.best_value(ann, overall, p.settings.value, p.settings.explain.norm_eps)
-    return an.specialized_picks(ann, overall, value)
+    return an.specialized_picks(_payload(_p(spark, base_dir)))
 
 
 def common_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five most common tags among each request's top products."""
-    p = _p(spark, base_dir)
-    return an.common_features(p.annotated(), p.settings.explain.common_tags)
+    return an.common_features(_payload(_p(spark, base_dir)))
 
 
 def product_family(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product family per request from its query and top titles."""
-    p = _p(spark, base_dir)
-    return an.product_family(p.annotated(), p.requests())
+    return an.product_family(_payload(_p(spark, base_dir)))
 
 
 # --- explanation texts and documents -----------------------------------------

@@ -23,66 +23,64 @@ TOP10 = [
      ["wireless", "microphone", "over-ear", "noise cancelling", "portable"]),
     (10, 0.4491010995318406, 71 / 16, 16, 0, 0 / 16, ["wireless", "microphone", "over-ear", "battery life"]),
 ]
-SCHEMA = ("request_id bigint, rank int, item_id string, final_score double, avg_rating double, review_count bigint, "
+SCHEMA = ("request_id bigint, rank int, item_id string, title string, final_score double, avg_rating double, review_count bigint, "
           "total_helpful_votes bigint, verified_purchase_ratio double, price_bucket string, key_features array<string>")
 
 
 @pytest.fixture()
 def top10(spark):
-    rows = [(1, r, f"item{r:02d}", fs, ar, n, h, v, "unknown", tags) for r, fs, ar, n, h, v, tags in TOP10]
+    rows = [(1, r, f"item{r:02d}", f"Item {r}", fs, ar, n, h, v, "unknown", tags) for r, fs, ar, n, h, v, tags in TOP10]
     return spark.createDataFrame(rows, SCHEMA)
 
 
 def test_best_overall_and_value(top10):
-    overall = an.best_overall(an.buyer_norms(top10)).first()
+    overall = an.best_overall(an.payload(top10)).first()
     assert overall["rank"] == 1
     assert math.isclose(overall["explanation_rank"], 0.8275986464852817, abs_tol=1e-12)
-    value = an.best_value(top10, an.best_overall(an.buyer_norms(top10))).first()
+    value = an.best_value(an.payload(top10)).first()
     assert value["rank"] == 3
     assert math.isclose(value["value_rank"], 0.545545339566602, abs_tol=1e-12)
     assert math.isclose(value["review_norm"], 34 / (49 + 1e-9), abs_tol=1e-12)
 
 
 def test_specialized_picks(top10):
-    overall = an.best_overall(an.buyer_norms(top10))
-    value = an.best_value(top10, overall)
-    picks = {r["slot"]: r["rank"] for r in an.specialized_picks(top10, overall, value).collect()}
+    picks = {r["slot"]: r["rank"] for r in an.specialized_picks(an.payload(top10)).collect()}
     assert picks == {"best_for_school": 6, "best_for_home_use": 2, "best_for_long_sessions": 10}
 
 
 def test_common_features(top10):
-    got = [(r["tag"], r["n_products"]) for r in an.common_features(top10).orderBy("position").collect()]
+    got = [(r["tag"], r["n_products"]) for r in an.common_features(an.payload(top10)).orderBy("position").collect()]
     assert got == [("wireless", 9), ("microphone", 6), ("over-ear", 6), ("portable", 6), ("tv/home use", 5)]
 
 
 def test_common_features_first_seen_beats_alphabet(spark):
-    rows = [(1, 1, "a", 0.9, 0.0, 0, 0, 0.0, "unknown", ["portable", "comfort"]),
-            (1, 2, "b", 0.8, 0.0, 0, 0, 0.0, "unknown", ["comfort"]),
-            (1, 3, "c", 0.7, 0.0, 0, 0, 0.0, "unknown", ["portable", "wireless"])]
-    got = [r["tag"] for r in an.common_features(spark.createDataFrame(rows, SCHEMA)).orderBy("position").collect()]
+    rows = [(1, 1, "a", "A", 0.9, 0.0, 0, 0, 0.0, "unknown", ["portable", "comfort"]),
+            (1, 2, "b", "B", 0.8, 0.0, 0, 0, 0.0, "unknown", ["comfort"]),
+            (1, 3, "c", "C", 0.7, 0.0, 0, 0, 0.0, "unknown", ["portable", "wireless"])]
+    pay = an.payload(spark.createDataFrame(rows, SCHEMA))
+    got = [r["tag"] for r in an.common_features(pay).orderBy("position").collect()]
     assert got == ["portable", "comfort", "wireless"]
 
 
 def test_second_item_can_win_on_reviews(spark):
-    rows = [(1, 1, "a", 0.70, 2.0, 1, 0, 0.0, "premium", []),
-            (1, 2, "b", 0.69, 5.0, 500, 90, 1.0, "premium", [])]
-    overall = an.best_overall(an.buyer_norms(spark.createDataFrame(rows, SCHEMA))).first()
+    rows = [(1, 1, "a", "A", 0.70, 2.0, 1, 0, 0.0, "premium", []),
+            (1, 2, "b", "B", 0.69, 5.0, 500, 90, 1.0, "premium", [])]
+    overall = an.best_overall(an.payload(spark.createDataFrame(rows, SCHEMA))).first()
     assert overall["item_id"] == "b"
 
 
 def test_single_result_has_no_best_value(spark):
-    rows = [(1, 1, "a", 0.70, 2.0, 1, 0, 0.0, "premium", [])]
+    rows = [(1, 1, "a", "A", 0.70, 2.0, 1, 0, 0.0, "premium", [])]
     df = spark.createDataFrame(rows, SCHEMA)
-    assert an.best_value(df, an.best_overall(an.buyer_norms(df))).count() == 0
+    assert an.best_value(an.payload(df)).count() == 0
 
 
 def test_one_product_two_slots_takes_the_earlier(spark):
-    rows = [(1, 1, "a", 0.9, 0.0, 0, 0, 0.0, "unknown", []),
-            (1, 2, "b", 0.8, 0.0, 0, 0, 0.0, "unknown", []),
-            (1, 3, "c", 0.7, 0.0, 0, 0, 0.0, "unknown", ["school-friendly", "comfort"])]
+    rows = [(1, 1, "a", "A", 0.9, 0.0, 0, 0, 0.0, "unknown", []),
+            (1, 2, "b", "B", 0.8, 0.0, 0, 0, 0.0, "unknown", []),
+            (1, 3, "c", "C", 0.7, 0.0, 0, 0, 0.0, "unknown", ["school-friendly", "comfort"])]
     df = spark.createDataFrame(rows, SCHEMA)
-    overall = an.best_overall(an.buyer_norms(df))
-    picks = an.specialized_picks(df, overall, an.best_value(df, overall)).collect()
+    picks = an.specialized_picks(an.payload(df)).collect()
     assert [(r["slot"], r["item_id"]) for r in picks] == [("best_for_school", "c")]
 
 
@@ -104,3 +102,11 @@ def test_blend_constant_scores_give_zero_norms(spark):
     out = hybrid_blend(df).orderBy("rank").collect()
     assert [r["item_id"] for r in out] == ["a", "b"]
     assert all(r["semantic_norm"] == 0.0 and r["als_norm"] == 0.0 for r in out)
+
+
+def test_family_from_one_title(spark):
+    rows = [(1, 1, "a", "Quiet Mouse", 0.9, 0.0, 0, 0, 0.0, "unknown", []),
+            (1, 2, "b", "Mouse pad for any screen", 0.8, 0.0, 0, 0, 0.0, "unknown", [])]
+    req = spark.createDataFrame([(1, "wireless mouse")], "request_id bigint, query string")
+    fam = an.product_family(an.payload(spark.createDataFrame(rows, SCHEMA), req)).first()["family"]
+    assert fam == "monitor"
