@@ -66,6 +66,15 @@ def buyer_norms(annotated: DataFrame, weights: OverallWeights = OverallWeights()
     return df.withColumn("explanation_rank", score)
 
 
+def filter_candidates(df: DataFrame, feature: str | None = None, exclude: DataFrame | None = None) -> DataFrame:
+    """Rows carrying ``feature`` among their tags and not in ``exclude`` (same request and item)."""
+    if feature is not None:
+        df = df.filter(F.array_contains("key_features", feature))
+    if exclude is not None:
+        df = df.join(exclude.select("request_id", "item_id"), ["request_id", "item_id"], "left_anti")
+    return df
+
+
 def winners(annotated: DataFrame, overall: OverallWeights = OverallWeights(), value: ValueWeights = ValueWeights(),
             eps: float = 1e-9) -> DataFrame:
     """One window pass marking each request's best-overall and best-value rows.

@@ -119,6 +119,36 @@ def recommend(model, users: DataFrame | None = None, n: int = 10) -> DataFrame:
     return top_dot_products(uf, itf, n)
 
 
+def sample_users(ratings: DataFrame, n: int = 500, model=None) -> DataFrame:
+    """The ``n`` lowest ``user_idx`` of the rating table (only users with factors when a model is given)."""
+    users = ratings.select("user_idx").distinct()
+    if model is not None:
+        users = users.join(model.userFactors.select(F.col("id").alias("user_idx")), "user_idx", "left_semi")
+    return users.orderBy("user_idx").limit(n)
+
+
+def flatten_recommendations(recs: DataFrame) -> DataFrame:
+    """Spark ML's nested ``(user_idx, recommendations)`` as one row per user and rank."""
+    return (recs.select("user_idx", F.posexplode("recommendations").alias("pos", "rec"))
+            .select("user_idx", (F.col("pos") + 1).cast("int").alias("rank"), F.col("rec.item_idx").alias("item_idx"),
+                    F.col("rec.rating").cast("float").alias("als_score")))
+
+
+def decode_ids(recs: DataFrame, user_lookup: DataFrame, item_lookup: DataFrame) -> DataFrame:
+    """Attach external ids to integer-keyed rows; rows without a match keep null ids."""
+    return recs.join(item_lookup, "item_idx", "left").join(user_lookup, "user_idx", "left")
+
+
+def save_model(model, path: str) -> None:
+    """Save a factor model, replacing any model at ``path``."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str):
+    from pyspark.ml.recommendation import ALSModel
+    return ALSModel.load(path)
+
+
 def resolve_users(searchable: DataFrame, user_lookup: DataFrame) -> DataFrame:
     """Searchable requests whose user is known to the model (exact id match)."""
     return (searchable.filter(F.col("user_id").isNotNull()).select("request_id", "user_id")

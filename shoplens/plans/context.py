@@ -113,16 +113,13 @@ class Pipeline:
 
     def model(self, retrain: bool = False):
         """The saved factor model, trained on the train split when not yet stored."""
-        from pyspark.ml.recommendation import ALSModel
-
         path = self.model_path()
         if not retrain and self._model is not None:
             return self._model
         if retrain or not path_exists(self.spark, path + "/itemFactors/_SUCCESS"):
             train = self.split().filter(F.col("split") == "train")
-            fitted = collaborative.train_als(train, self.settings.als)
-            fitted.write().overwrite().save(path)
-        self._model = ALSModel.load(path)
+            collaborative.save_model(collaborative.train_als(train, self.settings.als), path)
+        self._model = collaborative.load_model(path)
         return self._model
 
     # --- explanation inputs -----------------------------------------------------

@@ -327,11 +327,9 @@ def train_and_recommend(spark: SparkSession, base_dir: str, n_users: int = 500,
     sp = p.split()
     rmse = collaborative.holdout_rmse(model, sp.filter(F.col("split") == "train"), sp.filter(F.col("split") == "test"))
     p.store.write(rmse, "als_holdout_rmse")
-    with_factors = model.userFactors.select(F.col("id").alias("user_idx"))
-    sample = (p.ratings().select("user_idx").distinct().join(with_factors, "user_idx", "left_semi")
-              .orderBy("user_idx").limit(n_users))
+    sample = collaborative.sample_users(p.ratings(), n_users, model)
     recs = collaborative.recommend(model, sample, n)
-    out = (recs.join(p.item_lookup(), "item_idx", "left").join(p.user_lookup(), "user_idx", "left")
+    out = (collaborative.decode_ids(recs, p.user_lookup(), p.item_lookup())
            .select("user_idx", "user_id", "rank", "item_idx", "item_id", "als_score"))
     return p.store.write(out, "recommendations")
 

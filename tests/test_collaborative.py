@@ -78,3 +78,17 @@ def test_recommendations_follow_dot_products(planted):
     for _, g in recs.groupby("user_idx"):
         s = g.sort_values("rank").als_score.to_numpy()
         assert (np.diff(s) <= 0).all()
+
+
+def test_sample_flatten_and_decode(spark, planted):
+    model, train, _ = planted
+    sample = cf.sample_users(train, 5, model)
+    assert [r["user_idx"] for r in sample.collect()] == sorted(r["user_idx"] for r in sample.collect())
+    nested = model.recommendForUserSubset(sample, 3)
+    flat = cf.flatten_recommendations(nested)
+    assert flat.count() == 15 and flat.filter("rank < 1 or rank > 3").count() == 0
+    users = spark.createDataFrame([(int(r["user_idx"]), f"u{r['user_idx']}") for r in sample.collect()][:4],
+                                  "user_idx int, user_id string")
+    items = spark.createDataFrame([], "item_idx int, item_id string")
+    decoded = cf.decode_ids(flat, users, items)
+    assert decoded.count() == 15 and decoded.filter("user_id is null").count() == 3

@@ -172,3 +172,25 @@ def test_texts_without_reviews_or_tags(spark):
     assert paras[3] == "Quick picks:\n- Best overall: Lamp A"
     assert "combines strong relevance with" in row["w"]
     assert "rated" not in row["w"] and "verified" not in row["w"] and "segment" not in row["w"]
+
+
+def test_conform_and_fill_defaults(spark):
+    from pyspark.sql import types as T
+
+    from shoplens.operators.frames import conform, fill_defaults
+    df = spark.createDataFrame([("a", "T", float("nan"), None)], "parent_asin string, title string, s double, n double")
+    schema = T.StructType([T.StructField("item_id", T.StringType()), T.StructField("title", T.StringType()),
+                           T.StructField("product_text", T.StringType()), T.StructField("s", T.DoubleType()),
+                           T.StructField("n", T.DoubleType())])
+    out = conform(df, schema, {"parent_asin": "item_id"}, {"product_text": ""})
+    assert out.columns == ["item_id", "title", "product_text", "s", "n"]
+    row = fill_defaults(out, {"s": 0.0, "n": 0.0, "title": ""}, integers=("n",)).first()
+    assert row["product_text"] == "" and row["s"] == 0.0 and row["n"] == 0
+
+
+def test_filter_candidates(spark):
+    from shoplens.operators.annotate import filter_candidates
+    df = spark.createDataFrame([(1, "a", ["comfort"]), (1, "b", ["comfort"]), (1, "c", [])],
+                               "request_id bigint, item_id string, key_features array<string>")
+    used = spark.createDataFrame([(1, "a")], "request_id bigint, item_id string")
+    assert [r["item_id"] for r in filter_candidates(df, "comfort", used).collect()] == ["b"]
