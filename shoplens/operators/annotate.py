@@ -20,19 +20,27 @@ ANNOTATED_COLUMNS = ["request_id", "rank", "item_id", "title", "final_score", "a
                      "display_title", "key_features", "trust_label"]
 
 
-def enrich(ranked: DataFrame, stats: DataFrame, texts: DataFrame, prices: DataFrame) -> DataFrame:
-    """Attach review statistics, product text and current price to ranked rows."""
+def enrich(ranked: DataFrame, stats: DataFrame, products: DataFrame) -> DataFrame:
+    """Attach review statistics and the product's text, price (and any other given columns) to ranked rows.
+
+    ``products`` has one row per ``item_id`` with ``product_text`` and
+    ``price``; extra columns such as precomputed tags ride along.
+    """
     s = stats.select("item_id", "avg_rating", "review_count", "total_helpful_votes", "verified_purchase_ratio")
     return (ranked.join(s, "item_id", "left")
-            .join(texts.select("item_id", "product_text"), "item_id", "left")
-            .join(prices.select("item_id", "price"), "item_id", "left")
+            .join(products, "item_id", "left")
             .withColumn("product_text", F.coalesce("product_text", F.lit("")))
             .withColumn("price", tx.nan_to_null("price")))
 
 
 def annotate_top(enriched: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` rows per request with filled statistics, title, tags, trust and price labels."""
+    """Top ``k`` rows per request with filled statistics, title, tags, trust and price labels.
+
+    Display titles and tags already attached per product (``short_title``,
+    ``key_features``) are used as they are; otherwise they are derived here.
+    """
     top = enriched.filter(F.col("rank") <= k)
+    have_tags = "key_features" in enriched.columns and "short_title" in enriched.columns
     filled = top.select(
         "request_id", "rank", "item_id", "title", "final_score",
         F.coalesce(tx.nan_to_null("avg_rating"), F.lit(0.0)).alias("avg_rating"),
@@ -41,14 +49,17 @@ def annotate_top(enriched: DataFrame, k: int = 10) -> DataFrame:
         F.coalesce(tx.nan_to_null("verified_purchase_ratio"), F.lit(0.0)).alias("verified_purchase_ratio"),
         "price",
         F.coalesce("product_text", F.lit("")).alias("product_text"),
+        *([F.coalesce("short_title", F.lit("")).alias("short_title"),
+           F.coalesce("key_features", F.array().cast("array<string>")).alias("key_features")] if have_tags else []),
     )
-    st = tx.short_title("title")
+    st = F.col("short_title") if have_tags else tx.short_title("title")
+    tags = F.col("key_features") if have_tags else tx.feature_tags("title", "product_text")
     return filled.select(
         "request_id", "rank", "item_id", "title", "final_score", "avg_rating", "review_count",
         "total_helpful_votes", "verified_purchase_ratio", "price",
         tx.price_bucket("price").alias("price_bucket"),
         st.alias("short_title"), st.alias("display_title"),
-        tx.feature_tags("title", "product_text").alias("key_features"),
+        tags.alias("key_features"),
         tx.trust_label("avg_rating", "review_count").alias("trust_label"),
     )
 

@@ -61,3 +61,14 @@ def price_buckets(products: DataFrame) -> DataFrame:
     """Price and four-level bucket of every current product."""
     cur = current_products(products, ["price"])
     return cur.select("item_id", "price", tx.price_bucket("price").alias("price_bucket"))
+
+
+def product_annotations(current: DataFrame) -> DataFrame:
+    """Per current product: display title and feature tags, computed once per catalogue version.
+
+    ``current`` is the output of ``ingest_products``. Ranking jobs attach
+    these to every request row that shows the product instead of re-running
+    the tag patterns per row.
+    """
+    return current.select("item_id", tx.short_title("title").alias("short_title"),
+                          tx.feature_tags(F.col("title"), F.col("product_text")).alias("key_features"))

@@ -123,12 +123,18 @@ class Pipeline:
         return self._model
 
     # --- explanation inputs -----------------------------------------------------
+    def product_annotations(self) -> DataFrame:
+        return self.store.table("product_annotations",
+                                lambda: catalog.product_annotations(self.products_current()))
+
+    def product_details(self) -> DataFrame:
+        """Per current product: text, price, display title and tags, for enriching ranked rows."""
+        cur = self.products_current().select("item_id", "product_text", "price")
+        return cur.join(self.product_annotations(), "item_id", "left")
+
     def enriched(self) -> DataFrame:
-        def build():
-            cur = self.products_current()
-            return an.enrich(self.semantic_ranking(), self.review_stats(), cur.select("item_id", "product_text"),
-                             cur.select("item_id", "price"))
-        return self.store.table("enriched", build)
+        return self.store.table("enriched", lambda: an.enrich(self.semantic_ranking(), self.review_stats(),
+                                                              self.product_details()))
 
     def annotated(self) -> DataFrame:
         return self.store.table("annotated_top", lambda: an.annotate_top(self.enriched(),

@@ -185,9 +185,7 @@ def semantic_only_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 def enrich_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched results table: ranked candidates with buyer statistics, text and price."""
     p = _p(spark, base_dir)
-    cur = p.products_current()
-    df = an.enrich(p.semantic_ranking(), p.review_stats(), cur.select("item_id", "product_text"),
-                   cur.select("item_id", "price"))
+    df = an.enrich(p.semantic_ranking(), p.review_stats(), p.product_details())
     return p.store.write(df.select("request_id", "rank", "item_id", "title", "semantic_score", "final_score",
                                    "avg_rating", "review_count", "total_helpful_votes", "verified_purchase_ratio",
                                    "product_text", "price"), "enriched")
