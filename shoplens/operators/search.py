@@ -74,12 +74,12 @@ def _top_rows(keys: np.ndarray, k: int | None) -> list[np.ndarray]:
 
 
 def _search_kernel(k: int | None, metric: str, q_id: str, q_vec: str, i_id: str, i_vec: str,
-                   out_q: str, out_i: str):
+                   out_q: str, out_i: str, i_extra: tuple[str, ...] = ()):
     """Build the per-(block, chunk) function scoring one query block against one item chunk."""
 
     def kernel(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(ipdf) == 0:
-            return pd.DataFrame({out_q: [], out_i: [], "score": [], "score_key": []})
+            return pd.DataFrame({out_q: [], out_i: [], "score": [], "score_key": [], **{c: [] for c in i_extra}})
         ipdf = ipdf.sort_values(i_id, kind="stable").reset_index(drop=True)
         q = _matrix(qpdf[q_vec].to_numpy())
         e = _matrix(ipdf[i_vec].to_numpy())
@@ -97,31 +97,37 @@ def _search_kernel(k: int | None, metric: str, q_id: str, q_vec: str, i_id: str,
             out_i: ipdf[i_id].to_numpy()[cols],
             "score": scores[rows, cols],
             "score_key": keys[rows, cols],
+            **{c: ipdf[c].to_numpy()[cols] for c in i_extra},
         })
 
     return kernel
 
 
-def _output_schema(queries: DataFrame, items: DataFrame, q_id: str, i_id: str) -> T.StructType:
+def _output_schema(queries: DataFrame, items: DataFrame, q_id: str, i_id: str,
+                   i_extra: tuple[str, ...] = ()) -> T.StructType:
     return T.StructType([
         T.StructField(q_id, queries.schema[q_id].dataType), T.StructField(i_id, items.schema[i_id].dataType),
         T.StructField("score", T.DoubleType()), T.StructField("score_key", T.DoubleType()),
+        *[T.StructField(c, items.schema[c].dataType) for c in i_extra],
     ])
 
 
 def grouped_scores(queries: DataFrame, items: DataFrame, keys: list[str], *, k: int | None, metric: str,
-                   q_id: str, q_vec: str, i_id: str, i_vec: str) -> DataFrame:
-    """Score each query against the items sharing its group ``keys``; keep ``k`` per query and group."""
-    kernel = _search_kernel(k, metric, q_id, q_vec, i_id, i_vec, q_id, i_id)
-    schema = _output_schema(queries, items, q_id, i_id)
+                   q_id: str, q_vec: str, i_id: str, i_vec: str, i_extra: tuple[str, ...] = ()) -> DataFrame:
+    """Score each query against the items sharing its group ``keys``; keep ``k`` per query and group.
+
+    ``i_extra`` item columns (such as the title) are carried to the output rows.
+    """
+    kernel = _search_kernel(k, metric, q_id, q_vec, i_id, i_vec, q_id, i_id, i_extra)
+    schema = _output_schema(queries, items, q_id, i_id, i_extra)
     q = queries.select(*keys, q_id, q_vec)
-    i = items.select(*keys, i_id, i_vec)
+    i = items.select(*keys, i_id, i_vec, *i_extra)
     return q.groupBy(*keys).cogroup(i.groupBy(*keys)).applyInPandas(kernel, schema)
 
 
 def blocked_scores(queries: DataFrame, items: DataFrame, *, k: int | None, metric: str = "cosine",
                    q_id: str = "request_id", q_vec: str = "query_vec",
-                   i_id: str = "item_id", i_vec: str = "embedding",
+                   i_id: str = "item_id", i_vec: str = "embedding", i_extra: tuple[str, ...] = (),
                    n_blocks: int | None = None, n_chunks: int | None = None, dims: int = 32) -> DataFrame:
     """Per query, its ``k`` best items within each chunk (all items when ``k`` is None).
 
@@ -135,11 +141,11 @@ def blocked_scores(queries: DataFrame, items: DataFrame, *, k: int | None, metri
     q = (queries.select(F.col(q_id), F.col(q_vec))
          .withColumn("blk", F.pmod(F.xxhash64(q_id), F.lit(n_blocks)).cast("int"))
          .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)))))
-    i = (items.select(F.col(i_id), F.col(i_vec))
+    i = (items.select(F.col(i_id), F.col(i_vec), *i_extra)
          .withColumn("chunk", F.pmod(F.xxhash64(i_id), F.lit(n_chunks)).cast("int"))
          .withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
     return grouped_scores(q, i, ["blk", "chunk"], k=k, metric=metric, q_id=q_id, q_vec=q_vec,
-                          i_id=i_id, i_vec=i_vec)
+                          i_id=i_id, i_vec=i_vec, i_extra=i_extra)
 
 
 def rank_top_k(scored: DataFrame, k: int | None, by: str, item: str, key: str = "score_key",
@@ -157,12 +163,11 @@ def semantic_search(searchable: DataFrame, index: DataFrame, k: int = 10, **plan
     ``item_id``, ``title`` and ``embedding``. Output: ``request_id, rank,
     item_id, title, semantic_score``.
     """
-    partial = blocked_scores(searchable, index.select("item_id", "embedding"), k=k, **plan)
+    partial = blocked_scores(searchable, index.select("item_id", "embedding", "title"), k=k,
+                             i_extra=("title",), **plan)
     top = rank_top_k(partial, k, "request_id", "item_id")
-    titles = index.select("item_id", "title")
-    return (top.join(titles, "item_id", "inner")
-            .select("request_id", F.col("rank").cast("int").alias("rank"), "item_id", "title",
-                    F.col("score").alias("semantic_score")))
+    return top.select("request_id", F.col("rank").cast("int").alias("rank"), "item_id", "title",
+                      F.col("score").alias("semantic_score"))
 
 
 def cosine_scores(searchable: DataFrame, index: DataFrame, **plan) -> DataFrame:
@@ -231,8 +236,7 @@ def ivf_search(searchable: DataFrame, index: DataFrame, k: int = 10, n_lists: in
                .withColumn("blk", F.pmod(F.xxhash64("request_id"), F.lit(n_blocks)).cast("int")))
     i_keyed = cells.withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     scored = grouped_scores(q_keyed, i_keyed, ["cell", "blk"], k=k, metric="cosine", q_id="request_id",
-                            q_vec="query_vec", i_id="item_id", i_vec="embedding")
-    scored = scored.join(index.select("item_id", "title"), "item_id")
+                            q_vec="query_vec", i_id="item_id", i_vec="embedding", i_extra=("title",))
     top = rank_top_k(scored, k, "request_id", "item_id")
     return top.select("request_id", F.col("rank").cast("int").alias("rank"), "item_id", "title",
                       F.col("score").alias("semantic_score"))
