@@ -79,7 +79,10 @@ def _search_kernel(k: int | None, metric: str, q_id: str, q_vec: str, i_id: str,
 
     def kernel(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(ipdf) == 0:
-            return pd.DataFrame({out_q: [], out_i: [], "score": [], "score_key": [], **{c: [] for c in i_extra}})
+            empty = {c: pd.Series([], dtype=object) for c in (out_q, out_i, *i_extra)}
+            return pd.DataFrame({**empty, "score": pd.Series([], dtype="float64"),
+                                 "score_key": pd.Series([], dtype="float64")})[[out_q, out_i, "score", "score_key",
+                                                                                  *i_extra]]
         ipdf = ipdf.sort_values(i_id, kind="stable").reset_index(drop=True)
         q = _matrix(qpdf[q_vec].to_numpy())
         e = _matrix(ipdf[i_vec].to_numpy())

@@ -100,3 +100,26 @@ def test_completion_stream_keeps_highest_parsing_attempt(spark, scratch_dir):
         stream = spark.readStream.schema(SCHEMAS["completions"]).option("maxFilesPerTrigger", "1").parquet(live)
         st.parse_completions_stream(stream, log, ck)
     _same(st.parsed_from_log(spark.read.parquet(log)), parse_completions(raw))
+
+
+def test_request_stream_serves_each_request_once(spark, scratch_dir):
+    from shoplens.operators import search
+    from shoplens.operators.index import build_index
+    from shoplens.operators.requests import searchable_requests
+    from shoplens.sources.tables import SCHEMAS
+    base = data_dir("odd")
+    index = build_index(spark.read.parquet(base + "/products.parquet"),
+                        spark.read.parquet(base + "/item_embeddings.parquet")).cache()
+    raw = spark.read.parquet(base + "/requests.parquet")
+    parts = _split_files(spark, raw, "received_at", 3, scratch_dir + "/parts")
+    # The last arrival slot is delivered a second time.
+    raw.orderBy(F.col("received_at").desc()).limit(20).coalesce(1).write.parquet(parts + "/part04")
+    live = scratch_dir + "/live"
+    log, ck = scratch_dir + "/log", scratch_dir + "/ck"
+    for upto in (2, 4, 4):
+        _stage(parts, live, upto)
+        stream = spark.readStream.schema(SCHEMAS["requests"]).option("maxFilesPerTrigger", "1").parquet(live)
+        st.semantic_search_stream(stream, index, log, ck, k=100)
+    got = spark.read.parquet(log).drop("batch_id")
+    want = search.semantic_search(searchable_requests(raw), index, 100)
+    _same(got, want)
