@@ -10,7 +10,7 @@ from shoplens.sources import files
 def test_csv_round_trip_keeps_quotes_commas_newlines(spark, scratch_dir):
     # Titles made up for the test.
     rows = [(1, 'Monitor 27", curved', 0.5), (2, "Line one\nline two", 0.25), (3, 'He said "hi", then, left', 1.0),
-            (4, None, 0.0), (5, "", 2.0)]
+            (4, None, 0.0), (5, "", 2.0), (6, "  padded\u00a0 ", 3.0)]
     df = spark.createDataFrame(rows, "id bigint, title string, score double")
     files.write_csv(df, scratch_dir + "/out")
     parts = [f for f in os.listdir(scratch_dir + "/out") if f.endswith(".csv")]
@@ -18,6 +18,7 @@ def test_csv_round_trip_keeps_quotes_commas_newlines(spark, scratch_dir):
     back = files.read_csv(spark, scratch_dir + "/out", df.schema).collect()
     got = {r["id"]: r["title"] for r in back}
     assert got[1] == 'Monitor 27", curved' and got[2] == "Line one\nline two" and got[3] == 'He said "hi", then, left'
+    assert got[6] == "  padded\u00a0 " and got[4] is None and got[5] == ""
 
 
 def test_json_lines_round_trip_nested(spark, scratch_dir):
