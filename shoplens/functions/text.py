@@ -22,9 +22,52 @@ _ASCII_WORD = "A-Za-z0-9_"
 
 
 def ascii_word_boundaries(pattern: str) -> str:
-    r"""Rewrite ``\b`` as an explicit ASCII word boundary for Java regexes."""
-    boundary = f"(?:(?<![{_ASCII_WORD}])(?=[{_ASCII_WORD}])|(?<=[{_ASCII_WORD}])(?![{_ASCII_WORD}]))"
-    return re.sub(r"\\b", lambda _: boundary, pattern)
+    r"""Rewrite ``\b`` as an explicit ASCII word boundary for Java regexes.
+
+    Next to a word character the boundary is a single look-around: before a
+    word character it means "no word character precedes", after one "none
+    follows". Elsewhere the general two-sided form is used.
+    """
+    w = _ASCII_WORD
+    general = f"(?:(?<![{w}])(?=[{w}])|(?<=[{w}])(?![{w}]))"
+    out, i = [], 0
+    while i < len(pattern):
+        if pattern.startswith("\\b", i):
+            nxt = pattern[i + 2:i + 3]
+            prev = pattern[i - 1:i] if i > 0 else ""
+            if re.fullmatch(r"\w", nxt or " ") and nxt.isascii():
+                out.append(f"(?<![{w}])")
+            elif re.fullmatch(r"\w", prev or " ") and prev.isascii():
+                out.append(f"(?![{w}])")
+            else:
+                out.append(general)
+            i += 2
+        else:
+            out.append(pattern[i])
+            i += 1
+    return "".join(out)
+
+
+_REGEX_META = set("\\.^$*+?()[]{}|")
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """True when ``pattern`` (a top-level alternation) occurs anywhere in ``text``.
+
+    Plain-literal alternatives are tested with substring search, which is much
+    faster than a regex scan over long texts; the remaining alternatives form
+    one regex with ASCII word boundaries.
+    """
+    literals, regexes = [], []
+    for alt in pattern.split("|"):
+        (regexes if set(alt) & _REGEX_META else literals).append(alt)
+    conds = [text.contains(lit) for lit in literals]
+    if regexes:
+        conds.append(text.rlike(ascii_word_boundaries("|".join(regexes))))
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
 
 
 def col_of(c) -> Column:
@@ -56,7 +99,7 @@ def feature_tags(title="title", text="product_text", patterns=config.FEATURE_PAT
     """Ordered tags whose pattern occurs in the lower-cased ``title + ' ' + text``."""
     search = F.lower(F.concat(F.coalesce(col_of(title), F.lit("")), F.lit(" "),
                               F.coalesce(col_of(text), F.lit(""))))
-    hits = [F.when(search.rlike(ascii_word_boundaries(p)), F.lit(tag)) for tag, p in patterns]
+    hits = [F.when(matches(search, p), F.lit(tag)) for tag, p in patterns]
     return F.array_compact(F.array(*hits))
 
 
@@ -103,7 +146,7 @@ def product_family(text, patterns=config.FAMILY_PATTERNS, default=config.DEFAULT
     t = F.lower(col_of(text))
     expr = None
     for family, p in patterns:
-        cond = t.rlike(ascii_word_boundaries(p))
+        cond = matches(t, p)
         expr = F.when(cond, F.lit(family)) if expr is None else expr.when(cond, F.lit(family))
     return expr.otherwise(F.lit(default))
 

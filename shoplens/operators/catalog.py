@@ -70,5 +70,17 @@ def product_annotations(current: DataFrame) -> DataFrame:
     these to every request row that shows the product instead of re-running
     the tag patterns per row.
     """
-    return current.select("item_id", tx.short_title("title").alias("short_title"),
-                          tx.feature_tags(F.col("title"), F.col("product_text")).alias("key_features"))
+    spread = spread_rows(current)
+    return spread.select("item_id", tx.short_title("title").alias("short_title"),
+                         tx.feature_tags(F.col("title"), F.col("product_text")).alias("key_features"))
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """At least one partition per core before CPU-heavy row work.
+
+    Small tables arrive as one file (or are coalesced into one partition by
+    adaptive execution); large ones already have many partitions and pass
+    through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -116,7 +116,8 @@ def _output_schema(queries: DataFrame, items: DataFrame, q_id: str, i_id: str,
 
 
 def grouped_scores(queries: DataFrame, items: DataFrame, keys: list[str], *, k: int | None, metric: str,
-                   q_id: str, q_vec: str, i_id: str, i_vec: str, i_extra: tuple[str, ...] = ()) -> DataFrame:
+                   q_id: str, q_vec: str, i_id: str, i_vec: str, i_extra: tuple[str, ...] = (),
+                   n_groups: int | None = None) -> DataFrame:
     """Score each query against the items sharing its group ``keys``; keep ``k`` per query and group.
 
     ``i_extra`` item columns (such as the title) are carried to the output rows.
@@ -125,6 +126,12 @@ def grouped_scores(queries: DataFrame, items: DataFrame, keys: list[str], *, k:
     schema = _output_schema(queries, items, q_id, i_id, i_extra)
     q = queries.select(*keys, q_id, q_vec)
     i = items.select(*keys, i_id, i_vec, *i_extra)
+    if n_groups:
+        # An explicit partition count keeps adaptive execution from packing
+        # several heavy groups into one task; both sides share it, so the
+        # cogroup needs no further shuffle.
+        q = q.repartition(n_groups, *keys)
+        i = i.repartition(n_groups, *keys)
     return q.groupBy(*keys).cogroup(i.groupBy(*keys)).applyInPandas(kernel, schema)
 
 
@@ -148,7 +155,7 @@ def blocked_scores(queries: DataFrame, items: DataFrame, *, k: int | None, metri
          .withColumn("chunk", F.pmod(F.xxhash64(i_id), F.lit(n_chunks)).cast("int"))
          .withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
     return grouped_scores(q, i, ["blk", "chunk"], k=k, metric=metric, q_id=q_id, q_vec=q_vec,
-                          i_id=i_id, i_vec=i_vec, i_extra=i_extra)
+                          i_id=i_id, i_vec=i_vec, i_extra=i_extra, n_groups=n_blocks * n_chunks)
 
 
 def rank_top_k(scored: DataFrame, k: int | None, by: str, item: str, key: str = "score_key",

@@ -183,12 +183,15 @@ def semantic_only_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- explanation inputs and picks ----------------------------------------------
 
 def enrich_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enriched results table: ranked candidates with buyer statistics, text and price."""
+    """Enriched results table: ranked candidates with buyer statistics, text and price.
+
+    The stored table also keeps each product's display title and tags for the
+    explanation job.
+    """
     p = _p(spark, base_dir)
-    df = an.enrich(p.semantic_ranking(), p.review_stats(), p.product_details())
-    return p.store.write(df.select("request_id", "rank", "item_id", "title", "semantic_score", "final_score",
-                                   "avg_rating", "review_count", "total_helpful_votes", "verified_purchase_ratio",
-                                   "product_text", "price"), "enriched")
+    stored = p.store.write(an.enrich(p.semantic_ranking(), p.review_stats(), p.product_details()), "enriched")
+    return stored.select("request_id", "rank", "item_id", "title", "semantic_score", "final_score", "avg_rating",
+                         "review_count", "total_helpful_votes", "verified_purchase_ratio", "product_text", "price")
 
 
 def annotated_top10(spark: SparkSession, base_dir: str) -> DataFrame:
