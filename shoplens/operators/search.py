@@ -202,39 +202,48 @@ def top_dot_products(users: DataFrame, items: DataFrame, k: int, **plan) -> Data
 
 # --- approximate search (inverted-file index) -------------------------------
 
-def ivf_search(searchable: DataFrame, index: DataFrame, k: int = 10, n_lists: int | None = None,
-               n_probe: int | None = None, seed: int = 7, min_candidates: int | None = None) -> DataFrame:
-    """Approximate top-``k`` by probing the k-means cells nearest each query.
-
-    Cells are trained with Spark ML's k-means on unit vectors (so Euclidean
-    distance orders like cosine). A query probes its ``n_probe`` nearest cells,
-    and more in order of closeness until the probed cells hold at least
-    ``min_candidates`` items, so every request gets ``min(k, index size)``
-    rows. Scores inside probed cells are exact cosines.
+def train_ivf(index: DataFrame, n_lists: int | None = None, seed: int = 7,
+              max_iter: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Inverted-file index: k-means cells over the unit vectors, trained with Spark ML.
+
+    Returns ``cells`` (``item_id, title, embedding, cell``) and ``centres``
+    (``cell, centre, cell_size``). Euclidean distance between unit vectors
+    orders like cosine, so the cells group similar items. The number of
+    cells defaults to about the square root of the index size; the centre
+    table is that small, the only data taken through the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     n_items = index.count()
-    if n_items == 0:
-        return semantic_search(searchable, index, k)
-    n_lists = n_lists or max(1, int(round(math.sqrt(n_items))))
-    n_probe = n_probe or max(1, int(math.ceil(n_lists / 8)))
-    min_candidates = min_candidates or max(k, 4 * k)
+    n_lists = n_lists or max(1, int(round(math.sqrt(max(n_items, 1)))))
     vec_items = index.select("item_id", "title", array_to_vector("embedding").alias("features"), "embedding")
-    km = KMeans(k=n_lists, seed=seed, maxIter=10, featuresCol="features", predictionCol="cell").fit(vec_items)
-    cells = km.transform(vec_items).select("item_id", "title", "embedding", "cell")
-    centers = km.clusterCenters()
+    km = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cell").fit(vec_items)
+    cells = km.transform(vec_items).select("item_id", "title", "embedding", F.col("cell").cast("int"))
     spark = index.sparkSession
-    # The centre table has n_lists rows (about sqrt of the index size): bounded and broadcast.
-    centre_df = spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cell int, centre array<double>")
+    centres = spark.createDataFrame(
+        [(i, [float(x) for x in c]) for i, c in enumerate(km.clusterCenters())], "cell int, centre array<double>")
     sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("cell_size"))
-    centre_df = centre_df.join(sizes, "cell", "inner")
+    return cells, centres.join(sizes, "cell", "inner")
+
+
+def ivf_probe(searchable: DataFrame, cells: DataFrame, centres: DataFrame, k: int = 10,
+              n_probe: int | None = None, min_candidates: int | None = None) -> DataFrame:
+    """Approximate top-``k``: score each query exactly inside its nearest cells.
+
+    A query probes its ``n_probe`` nearest cells, and more in order of
+    closeness until the probed cells hold at least ``min_candidates`` items,
+    so every request gets ``min(k, index size)`` rows. Scores are exact
+    cosines; ties go to the lower ``item_id``.
+    """
+    n_lists = centres.count()
+    n_probe = n_probe or max(1, int(math.ceil(n_lists / 8)))
+    min_candidates = min_candidates or 4 * k
     q = searchable.select("request_id", "query_vec")
-    near = blocked_scores(q, centre_df.select("cell", "centre"), k=None, q_id="request_id", q_vec="query_vec",
-                          i_id="cell", i_vec="centre", n_blocks=1, n_chunks=1)
-    near = near.join(F.broadcast(centre_df.select("cell", "cell_size")), "cell")
+    near = blocked_scores(q, centres.select("cell", "centre"), k=None, q_id="request_id", q_vec="query_vec",
+                          i_id="cell", i_vec="centre")
+    # The centre table has one row per cell (about the square root of the index size).
+    near = near.join(F.broadcast(centres.select("cell", "cell_size")), "cell")
     w = Window.partitionBy("request_id").orderBy(F.col("score_key").desc(), F.col("cell"))
     near = (near.withColumn("pos", F.row_number().over(w))
             .withColumn("before", F.coalesce(F.sum("cell_size").over(w.rowsBetween(Window.unboundedPreceding, -1)),
@@ -250,3 +259,10 @@ def ivf_search(searchable: DataFrame, index: DataFrame, k: int = 10, n_lists: in
     top = rank_top_k(scored, k, "request_id", "item_id")
     return top.select("request_id", F.col("rank").cast("int").alias("rank"), "item_id", "title",
                       F.col("score").alias("semantic_score"))
+
+
+def ivf_search(searchable: DataFrame, index: DataFrame, k: int = 10, n_lists: int | None = None,
+               n_probe: int | None = None, seed: int = 7, min_candidates: int | None = None) -> DataFrame:
+    """Train the inverted-file index and probe it in one go (see ``train_ivf``, ``ivf_probe``)."""
+    cells, centres = train_ivf(index, n_lists, seed)
+    return ivf_probe(searchable, cells, centres, k, n_probe, min_candidates)

@@ -76,6 +76,14 @@ class Pipeline:
         k = self.settings.search.candidates
         return self.store.table("candidates", lambda: search.semantic_search(self.searchable(), self.index(), k))
 
+    def ivf(self) -> tuple[DataFrame, DataFrame]:
+        """Stored inverted-file index (cells and centres), trained once per index."""
+        if not (self.store.has("ivf_cells") and self.store.has("ivf_centres")):
+            cells, centres = search.train_ivf(self.index())
+            self.store.write(cells, "ivf_cells")
+            self.store.write(centres, "ivf_centres")
+        return self.store.read("ivf_cells"), self.store.read("ivf_centres")
+
     def semantic_ranking(self) -> DataFrame:
         return ranking.semantic_only_ranking(self.candidates(), self.settings.blend)
 

@@ -167,7 +167,8 @@ def retrieve_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_semantic_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate top-10 items per searchable request from an inverted-file index."""
     p = _p(spark, base_dir)
-    return search.ivf_search(p.searchable(), p.index(), p.settings.search.top_k)
+    cells, centres = p.ivf()
+    return search.ivf_probe(p.searchable(), cells, centres, p.settings.search.top_k)
 
 
 def candidate_score_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
