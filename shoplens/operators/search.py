@@ -228,7 +228,8 @@ def train_ivf(index: DataFrame, n_lists: int | None = None, seed: int = 7,
 
 
 def ivf_probe(searchable: DataFrame, cells: DataFrame, centres: DataFrame, k: int = 10,
-              n_probe: int | None = None, min_candidates: int | None = None) -> DataFrame:
+              n_probe: int | None = None, min_candidates: int | None = None,
+              max_block_rows: int = 4096, max_cell_rows: int = 65536) -> DataFrame:
     """Approximate top-``k``: score each query exactly inside its nearest cells.
 
     A query probes its ``n_probe`` nearest cells, and more in order of
@@ -249,12 +250,19 @@ def ivf_probe(searchable: DataFrame, cells: DataFrame, centres: DataFrame, k: in
             .withColumn("before", F.coalesce(F.sum("cell_size").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                                              F.lit(0))))
     probes = near.filter((F.col("pos") <= n_probe) | (F.col("before") < min_candidates)).select("request_id", "cell")
-    # A popular cell is split over query blocks, so no group holds all queries probing it.
-    n_blocks = max(1, math.ceil(searchable.count() / 4096))
-    q_keyed = (probes.join(q, "request_id")
+    # A popular cell is split over query blocks, so no group holds all queries
+    # probing it, and a large cell is split into hashed sub-chunks of at most
+    # ``max_cell_rows`` items, each probed by every query that probes the cell.
+    n_blocks = max(1, math.ceil(searchable.count() / max_block_rows))
+    subs = F.broadcast(centres.select(
+        "cell", F.greatest(F.lit(1), F.ceil(F.col("cell_size") / F.lit(max_cell_rows))).cast("int").alias("n_sub")))
+    q_keyed = (probes.join(subs, "cell").join(q, "request_id")
+               .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1)))
                .withColumn("blk", F.pmod(F.xxhash64("request_id"), F.lit(n_blocks)).cast("int")))
-    i_keyed = cells.withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    scored = grouped_scores(q_keyed, i_keyed, ["cell", "blk"], k=k, metric="cosine", q_id="request_id",
+    i_keyed = (cells.join(subs, "cell")
+               .withColumn("sub", F.pmod(F.xxhash64("item_id"), F.col("n_sub")).cast("int"))
+               .withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
+    scored = grouped_scores(q_keyed, i_keyed, ["cell", "sub", "blk"], k=k, metric="cosine", q_id="request_id",
                             q_vec="query_vec", i_id="item_id", i_vec="embedding", i_extra=("title",))
     top = rank_top_k(scored, k, "request_id", "item_id")
     return top.select("request_id", F.col("rank").cast("int").alias("rank"), "item_id", "title",

@@ -89,3 +89,13 @@ def test_ivf_search_recall(spark):
     assert hits / exact.count() >= 0.95
     scores = approx.join(search.cosine_scores(queries, items), ["request_id", "item_id"])
     assert scores.filter("abs(semantic_score - score) > 1e-9").count() == 0
+
+
+def test_ivf_splits_large_cells_without_changing_results(spark):
+    q, e, queries, items = _data(spark, n_q=30, n_i=300, dims=8, seed=5)
+    cells, centres = search.train_ivf(items, n_lists=4)
+    whole = search.ivf_probe(queries, cells, centres, k=10, n_probe=2)
+    split = search.ivf_probe(queries, cells, centres, k=10, n_probe=2, max_block_rows=7, max_cell_rows=16)
+    a = {(r["request_id"], r["rank"]): r["item_id"] for r in whole.collect()}
+    b = {(r["request_id"], r["rank"]): r["item_id"] for r in split.collect()}
+    assert a == b and len(a) == 300
