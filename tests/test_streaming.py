@@ -112,14 +112,19 @@ def test_request_stream_serves_each_request_once(spark, scratch_dir):
                         spark.read.parquet(base + "/item_embeddings.parquet")).cache()
     raw = spark.read.parquet(base + "/requests.parquet")
     parts = _split_files(spark, raw, "received_at", 3, scratch_dir + "/parts")
-    # The last arrival slot is delivered a second time.
+    # The last arrival slot is delivered a second time, inside the redelivery window.
     raw.orderBy(F.col("received_at").desc()).limit(20).coalesce(1).write.parquet(parts + "/part04")
+    # The oldest rows are delivered once more, long after the window has passed them.
+    raw.orderBy("received_at").limit(20).coalesce(1).write.parquet(parts + "/part05")
     live = scratch_dir + "/live"
     log, ck = scratch_dir + "/log", scratch_dir + "/ck"
-    for upto in (2, 4, 4):
+    for upto in (2, 4, 4, 5):
         _stage(parts, live, upto)
         stream = spark.readStream.schema(SCHEMAS["requests"]).option("maxFilesPerTrigger", "1").parquet(live)
-        st.semantic_search_stream(stream, index, log, ck, k=100)
+        st.semantic_search_stream(stream, index, log, ck, k=100, redelivery_window="1 day")
     got = spark.read.parquet(log).drop("batch_id")
     want = search.semantic_search(searchable_requests(raw), index, 100)
     _same(got, want)
+    # Deduplication state holds only the ids still inside the window, not every id seen.
+    kept = spark.read.format("statestore").load(ck).count()
+    assert 0 < kept < raw.select("request_id").distinct().count()
