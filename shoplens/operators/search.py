@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 SCORE_DECIMALS = 12
 
 
-def plan_blocks(n_queries: int, n_items: int, dims: int, parallelism: int,
+def plan_blocks(n_queries: int, n_items: int, parallelism: int,
                 max_block_rows: int = 4096, max_chunk_rows: int = 65536) -> tuple[int, int]:
     """Number of query blocks and item chunks for a search.
 
@@ -138,7 +138,7 @@ def grouped_scores(queries: DataFrame, items: DataFrame, keys: list[str], *, k:
 def blocked_scores(queries: DataFrame, items: DataFrame, *, k: int | None, metric: str = "cosine",
                    q_id: str = "request_id", q_vec: str = "query_vec",
                    i_id: str = "item_id", i_vec: str = "embedding", i_extra: tuple[str, ...] = (),
-                   n_blocks: int | None = None, n_chunks: int | None = None, dims: int = 32) -> DataFrame:
+                   n_blocks: int | None = None, n_chunks: int | None = None) -> DataFrame:
     """Per query, its ``k`` best items within each chunk (all items when ``k`` is None).
 
     Returns ``(q_id, i_id, score double, score_key double)``; ``score_key`` is
@@ -147,7 +147,7 @@ def blocked_scores(queries: DataFrame, items: DataFrame, *, k: int | None, metri
     spark = queries.sparkSession
     if n_blocks is None or n_chunks is None:
         par = spark.sparkContext.defaultParallelism
-        n_blocks, n_chunks = plan_blocks(queries.count(), items.count(), dims, par)
+        n_blocks, n_chunks = plan_blocks(queries.count(), items.count(), par)
     q = (queries.select(F.col(q_id), F.col(q_vec))
          .withColumn("blk", F.pmod(F.xxhash64(q_id), F.lit(n_blocks)).cast("int"))
          .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)))))
@@ -238,11 +238,13 @@ def ivf_probe(searchable: DataFrame, cells: DataFrame, centres: DataFrame, k: in
     cosines; ties go to the lower ``item_id``.
     """
     n_lists = centres.count()
+    n_queries = searchable.count()
     n_probe = n_probe or max(1, int(math.ceil(n_lists / 8)))
     min_candidates = min_candidates or 4 * k
     q = searchable.select("request_id", "query_vec")
+    near_blocks, near_chunks = plan_blocks(n_queries, n_lists, searchable.sparkSession.sparkContext.defaultParallelism)
     near = blocked_scores(q, centres.select("cell", "centre"), k=None, q_id="request_id", q_vec="query_vec",
-                          i_id="cell", i_vec="centre")
+                          i_id="cell", i_vec="centre", n_blocks=near_blocks, n_chunks=near_chunks)
     # The centre table has one row per cell (about the square root of the index size).
     near = near.join(F.broadcast(centres.select("cell", "cell_size")), "cell")
     w = Window.partitionBy("request_id").orderBy(F.col("score_key").desc(), F.col("cell"))
@@ -253,7 +255,7 @@ def ivf_probe(searchable: DataFrame, cells: DataFrame, centres: DataFrame, k: in
     # A popular cell is split over query blocks, so no group holds all queries
     # probing it, and a large cell is split into hashed sub-chunks of at most
     # ``max_cell_rows`` items, each probed by every query that probes the cell.
-    n_blocks = max(1, math.ceil(searchable.count() / max_block_rows))
+    n_blocks = max(1, math.ceil(n_queries / max_block_rows))
     subs = F.broadcast(centres.select(
         "cell", F.greatest(F.lit(1), F.ceil(F.col("cell_size") / F.lit(max_cell_rows))).cast("int").alias("n_sub")))
     q_keyed = (probes.join(subs, "cell").join(q, "request_id")
