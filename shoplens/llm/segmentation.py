@@ -32,7 +32,7 @@ from .common import table
 
 SPACE = "▁"
 #: Table entries after which a worker starts its word tables afresh.
-TABLE_LIMIT = 6_000_000
+TABLE_LIMIT = 4_000_000
 
 
 def model_file(tokenizer_dir: str | None = None) -> str:
@@ -51,6 +51,7 @@ class Lattices:
         usable = [i for i in range(len(self.pieces)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.weight = {self.pieces[i]: (i, 1.0 / (n + 10)) for n, i in enumerate(usable)}
         self.byte = {int(self.pieces[i][3:5], 16): i for i in range(len(self.pieces)) if model.is_byte(i)}
+        self.spelling = frozenset(self.byte.values())
         self.longest = max(map(len, self.weight))
         self.split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
         self.clear()
@@ -86,14 +87,11 @@ class Lattices:
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids."""
-        raw = b"".join(bytes([int(p[3:5], 16)]) if i in self.bytes_ else p.encode("utf-8", "surrogatepass")
-                       for i in ids for p in (self.pieces[i],)) if not self.bytes_.isdisjoint(ids) else None
-        text = "".join([self.pieces[i] for i in ids]) if raw is None else raw.decode("utf-8", "replace")
-        return text.replace(SPACE, " ")[1:]
-
-    @property
-    def bytes_(self) -> set[int]:
-        return set(self.byte.values())
+        text = [self.pieces[i] for i in ids]
+        if self.spelling.isdisjoint(ids):
+            return "".join(text).replace(SPACE, " ")[1:]
+        raw = b"".join(bytes([int(p[3:5], 16)]) if i in self.spelling else p.encode() for i, p in zip(ids, text, strict=True))
+        return raw.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
     def spelt(self, edges: np.ndarray, pieces: np.ndarray) -> list[int]:
         """Piece ids along a path, characters outside the vocabulary as bytes."""
@@ -126,7 +124,6 @@ class Lattices:
             return np.concatenate(found)[np.argsort(np.concatenate(order), kind="stable")] if found else np.zeros(0, np.int64)
 
         queue: list[tuple] = []
-        word_of = np.zeros(0)
 
         def push(path: np.ndarray, fixed: int, bound: float, barred: tuple[int, ...]) -> None:
             """Queue what parts ways with the path at piece ``fixed`` or later; there, ``barred`` edges are used up."""
@@ -156,8 +153,7 @@ class Lattices:
             end = self.first[position + 1] if position + 1 < len(self.first) else len(piece)
             choices = np.array([e for e in range(begin, end) if e not in barred])
             edge = int(rng.choice(choices, p=chance[choices] / chance[choices].sum()))
-            word_of = np.cumsum(after[path[:at]] < 0)[-1] if at else 0
-            rest = starts[int(word_of) + 1:]
+            rest = starts[int((after[path[:at]] < 0).sum()) + 1:]
             rest = np.append(after[edge], rest) if after[edge] >= 0 else rest
             path = np.concatenate([path[:at], [edge], draw(rest)])
             push(path, at, -noisy, (*barred, edge))
