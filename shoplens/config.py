@@ -127,20 +127,6 @@ class SearchParams:
     dims: int = 32
 
 
-@dataclass(frozen=True)
-class StreamParams:
-    """Continuous-job settings.
-
-    Redelivered copies of a request or review version are identical, arrival
-    time included, so deduplication only has to remember a key until the
-    stream has moved ``redelivery_window`` past its arrival time; state stays
-    bounded instead of holding every key ever seen. A row whose arrival time is
-    already older than that when its file is read counts as a late copy.
-    """
-
-    redelivery_window: str = "7 days"
-
-
 @dataclass(frozen=True)
 class ExplainParams:
     """How many ranked rows the explanation looks at and how much it shows."""
@@ -163,7 +149,6 @@ class Settings:
     value: ValueWeights = field(default_factory=ValueWeights)
     als: AlsParams = field(default_factory=AlsParams)
     search: SearchParams = field(default_factory=SearchParams)
-    stream: StreamParams = field(default_factory=StreamParams)
     explain: ExplainParams = field(default_factory=ExplainParams)
 
 

@@ -3,9 +3,10 @@
 The parser accepts a model answer only when the text from its first ``{`` to
 its last ``}`` is exactly one strict JSON object (double quotes, nothing after
 it) whose ``overview`` and ``why_best_overall`` keys both hold strings.
-Spark's JSON reader is lenient about trailing text, so the slice is wrapped
-in ``[ ]`` and parsed as an array that must hold exactly one element; the
-value types are then checked on a variant.
+Spark's JSON reader is lenient about trailing text, so the slice must parse both
+inside ``[ ]``, as an array of one element, and as the value of an object: text
+that closes the one bracket early breaks the other. The value types are then
+checked on a variant.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def parse_rewrite(raw) -> Column:
     obj = F.when(F.ltrim(one).startswith("{"), one)
     v = F.try_parse_json(obj)
     fields = []
-    ok = v.isNotNull()
+    ok = v.isNotNull() & F.try_parse_json(F.concat(F.lit('{"x":'), sl, F.lit("}"))).isNotNull()
     for key in REWRITE_KEYS:
         value = F.try_variant_get(v, f"$.{key}", "string")
         is_string = F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant")) == F.lit("STRING")

@@ -128,6 +128,12 @@ def publish_index(state: DataFrame) -> DataFrame:
             .select("item_id", "title", "embedding"))
 
 
+def read_index_state(spark, path: str) -> DataFrame:
+    """The stored state; a state without rows has no files to tell its columns, so they are declared."""
+    return spark.read.schema("item_id string, title string, updated_at timestamp, embedding array<float>, "
+                             "embedded_at timestamp, bucket int").parquet(path)
+
+
 def write_index_state(state: DataFrame, path: str) -> None:
     state.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
@@ -135,15 +141,20 @@ def write_index_state(state: DataFrame, path: str) -> None:
 def upsert_index_state(spark, path: str, changes: DataFrame, n_buckets: int, staging: str) -> int:
     """Merge ``changes`` into the stored state, rewriting only touched buckets.
 
-    The merged buckets are first written to ``staging`` (the job cannot read
-    and overwrite the same files in one plan), then swapped in with dynamic
-    partition overwrite. Returns the number of buckets rewritten.
+    Changes that the state already holds are dropped first, so a repeated
+    refresh rewrites nothing. The merged buckets are first written to ``staging``
+    (the job cannot read and overwrite the same files in one plan), then swapped
+    in with dynamic partition overwrite. Returns the number of buckets rewritten.
     """
-    state = spark.read.parquet(path)
-    merged = merge_index_state(state, changes, n_buckets)
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
+    state = read_index_state(spark, path)
+    held = state.select("item_id", F.col("updated_at").alias("_u"), F.col("embedded_at").alias("_e"))
+    changes = changes.join(held, "item_id", "left").where(
+        "updated_at > _u or updated_at is not null and _u is null or embedded_at > _e or "
+        "embedded_at is not null and _e is null").drop("_u", "_e")
+    merge_index_state(state, changes, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    staged = read_index_state(spark, staging)
     n = staged.select("bucket").distinct().count()
-    (staged.select(*STATE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    if n:
+        (staged.select(*STATE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(path))
     return n

@@ -51,9 +51,8 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
 def quarantine_reviews(reviews: DataFrame) -> DataFrame:
     """Every distinct failing ``(review_id, version)`` with the first failed check."""
     cols = ["review_id", "version", "item_id", "rating", "loaded_at"]
-    distinct = reviews.select(*cols).dropDuplicates(["review_id", "version"])
-    return (distinct.withColumn("reason", review_problem())
-            .filter(F.col("reason").isNotNull())
+    return (reviews.select(*cols, review_problem().alias("reason")).filter(F.col("reason").isNotNull())
+            .dropDuplicates(["review_id", "version"])
             .select("review_id", "version", "item_id", "rating", "reason", "loaded_at"))
 
 

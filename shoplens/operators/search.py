@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 # Scores are compared on 12 decimals, so that an exact tie is not split by
 # last-bit differences of the matrix product; the output keeps the full score.
 SCORE_DECIMALS = 12
+# Items scored at once inside a group, so a full group needs far less than 1 GB.
+TILE_ROWS = 2048
 
 
 def plan_blocks(n_queries: int, n_items: int, parallelism: int,
@@ -78,6 +80,17 @@ def _search_kernel(k: int | None, metric: str, q_id: str, q_vec: str, i_id: str,
     """Build the per-(block, chunk) function scoring one query block against one item chunk."""
 
     def kernel(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
+        if k is None or len(ipdf) <= TILE_ROWS:
+            return tile(qpdf, ipdf)
+        best = None
+        for start in range(0, len(ipdf), TILE_ROWS):
+            found = tile(qpdf, ipdf.iloc[start:start + TILE_ROWS])
+            best = found if best is None else pd.concat([best, found], ignore_index=True)
+            best = best.sort_values(["score_key", out_i], ascending=[False, True], kind="stable")
+            best = best.groupby(out_q, sort=False).head(k)
+        return best
+
+    def tile(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(ipdf) == 0:
             empty = {c: pd.Series([], dtype=object) for c in (out_q, out_i, *i_extra)}
             return pd.DataFrame({**empty, "score": pd.Series([], dtype="float64"),

@@ -17,7 +17,7 @@ from ..config import DEFAULTS, Settings
 from ..operators import annotate as an
 from ..operators import catalog, collaborative, index, ranking, requests, reviews, search
 from ..sources.tables import load_table
-from ..workspace import Store, path_exists
+from ..workspace import Store, _hadoop_path, path_exists
 
 _PIPELINES: dict[tuple, "Pipeline"] = {}
 
@@ -30,7 +30,7 @@ class Pipeline:
         self.spark = spark
         self.base_dir = base_dir
         self.settings = settings
-        self.store = Store(spark, base_dir, root)
+        self.store = Store(spark, base_dir, root, repr(settings))
         self._model = None
 
     @classmethod
@@ -130,6 +130,12 @@ class Pipeline:
         self._model = collaborative.load_model(path)
         return self._model
 
+    def ranking_name(self) -> str:
+        """Name of the stored ranking made with the model as it is saved now."""
+        self.model()
+        fs, saved = _hadoop_path(self.spark, self.model_path() + "/itemFactors/_SUCCESS")
+        return f"hybrid_results-{fs.getFileStatus(saved).getModificationTime()}"
+
     # --- explanation inputs -----------------------------------------------------
     def product_annotations(self) -> DataFrame:
         return self.store.table("product_annotations",

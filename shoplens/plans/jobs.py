@@ -128,7 +128,7 @@ def index_upsert(spark: SparkSession, base_dir: str, cutoff=None, n_buckets: int
     index.write_index_state(index.index_state(early_p, early_e, n_buckets, s.model, s.dims), path)
     changes = index.index_changes(late_p, late_e, s.model, s.dims)
     index.upsert_index_state(spark, path, changes, n_buckets, staging)
-    return index.publish_index(spark.read.parquet(path))
+    return index.publish_index(index.read_index_state(spark, path))
 
 
 # --- requests and retrieval ---------------------------------------------------
@@ -378,7 +378,7 @@ def _hybrid(p: Pipeline) -> DataFrame:
 def hybrid_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranked results table: candidates personalised with the saved model and lookups."""
     p = _p(spark, base_dir)
-    return p.store.write(_hybrid(p), "hybrid_results")
+    return p.store.write(_hybrid(p), p.ranking_name())
 
 
 def hybrid_rank_cold_zero(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -394,7 +394,7 @@ def hybrid_rank_cold_zero(spark: SparkSession, base_dir: str) -> DataFrame:
 def preview_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 20 personalised results per request, also written as one CSV file."""
     p = _p(spark, base_dir)
-    ranked = p.store.table("hybrid_results", lambda: _hybrid(p))
+    ranked = p.store.table(p.ranking_name(), lambda: _hybrid(p))
     top = ranked.filter(F.col("rank") <= p.settings.explain.preview_rows).select(
         "request_id", "rank", "item_id", "title", "semantic_score", "als_score", "final_score")
     write_csv(top.orderBy("request_id", "rank"), p.store.path("preview_csv"))

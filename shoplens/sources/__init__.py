@@ -1,8 +1,8 @@
 """Scans and sinks: Parquet, CSV, JSON Lines and shard folders, plus checked table loads."""
 
-from .files import (read_csv, read_dataset, read_json, read_parquet, union_shards, write_csv,
+from .files import (read_csv, read_json, read_parquet, union_shards, write_csv,
                     write_json, write_parquet)
 from .tables import SCHEMAS, SchemaError, check_schema, load_table
 
-__all__ = ["SCHEMAS", "SchemaError", "check_schema", "load_table", "read_csv", "read_dataset",
+__all__ = ["SCHEMAS", "SchemaError", "check_schema", "load_table", "read_csv",
            "read_json", "read_parquet", "union_shards", "write_csv", "write_json", "write_parquet"]

@@ -3,9 +3,11 @@
 Offline jobs (current catalogue, current reviews, index, lookups, model,
 candidates) write their results once; later jobs read them back instead of
 recomputing. Everything lives under the shared folder the cluster names in
-``spark.checkpoint.dir``, inside a folder keyed by the input tables (path,
-size and modification time of each file) and by the code version, so a
-changed input or a changed job never reads a stale table.
+``spark.checkpoint.dir``. A table lies in a folder keyed by the input tables it
+is made from, the settings and the code version, so it is rebuilt when one of
+them changes and only then. The factor model and its lookups depend on the
+reviews and the settings alone. Stream progress and logs have a fixed home per
+dataset, so a stream goes on where it stopped when new files arrive.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 _CODE_HASH: str | None = None
 
 SOURCE_TABLES = ("products", "reviews", "item_embeddings", "requests", "completions")
+#: What is trained on reviews and kept until they or the settings change, whatever else does.
+MODEL_TABLES = ("interaction_pairs", "interactions", "user_lookup", "item_lookup", "ratings", "als_model")
 
 
 def code_version() -> str:
@@ -92,21 +96,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def input_fingerprint(spark: SparkSession, base_dir: str, tables=SOURCE_TABLES) -> str:
-    """Size and modification time of every input file, hashed."""
+    """Size, number of files and modification time of every input table, hashed.
+
+    Adding, removing or replacing a file changes its folder's time, so no file
+    has to be looked at one by one.
+    """
     h = hashlib.sha1(base_dir.rstrip("/").encode())
     for t in tables:
-        path = table_path(base_dir, t)
-        fs, p = _hadoop_path(spark, path)
-        if not fs.exists(p):
+        fs, p = _hadoop_path(spark, table_path(base_dir, t))
+        if fs.exists(p):
+            held = fs.getContentSummary(p)
+            h.update(f"{t}:{held.getLength()}:{held.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}".encode())
+        else:
             h.update(f"{t}:absent".encode())
-            continue
-        it = fs.listFiles(p, True)
-        stats = []
-        while it.hasNext():
-            st = it.next()
-            stats.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        for s in sorted(stats):
-            h.update(s.encode())
     return h.hexdigest()[:16]
 
 
@@ -118,14 +120,20 @@ def table_path(base_dir: str, name: str) -> str:
 class Store:
     """Stored tables of one input dataset, under one shared root."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, root: str | None = None, settings: str = ""):
         self.spark = spark
         self.base_dir = base_dir
-        key = f"{input_fingerprint(spark, base_dir)}-{code_version()}"
-        self.root = _join(root or root_dir(spark), key)
+        self.home = root or root_dir(spark)
+        chosen = hashlib.sha1(settings.encode()).hexdigest()[:8]
+        self.root = _join(self.home, f"{input_fingerprint(spark, base_dir)}-{chosen}-{code_version()}")
+        self.model_root = _join(self.home, f"model-{input_fingerprint(spark, base_dir, ('reviews',))}-{chosen}")
 
     def path(self, name: str) -> str:
-        return _join(self.root, name)
+        return _join(self.model_root if name in MODEL_TABLES else self.root, name)
+
+    def live_path(self, name: str) -> str:
+        """Home of a stream's progress and log: the same for a dataset folder whatever files it holds."""
+        return _join(self.home, f"live-{hashlib.sha1(self.base_dir.rstrip('/').encode()).hexdigest()[:16]}/{name}")
 
     def has(self, name: str) -> bool:
         return path_exists(self.spark, _join(self.path(name), "_SUCCESS"))

@@ -88,6 +88,8 @@ GOOD = json.dumps({"overview": "Nice \"quoted\" é", "why_best_overall": "Becaus
     ("", False),
     ('{"overview": "a"} {"why_best_overall": "b"}', False),
     ('{"overview": "a", "why_best_overall": "b"}, {"overview": "c", "why_best_overall": "d"}', False),
+    ('{"overview": "a", "why_best_overall": "b"}] }', False),
+    ('{"overview": "a", "why_best_overall": "b"}] and {more}', False),
     ("{'overview': 'a', 'why_best_overall': 'b'}", False),
     ('{"overview": "a"}', False),
     ('{"overview": null, "why_best_overall": "b"}', False),
@@ -152,26 +154,19 @@ def test_texts_rating_and_counts(spark):
     row = _texts(spark, best, value, picks, ["portable", "comfort", "ergonomic", "wireless", "curved display"])
     paras = row["o"].split("\n\n")
     assert len(paras) == 4
-    assert paras[0] == "For 'desk lamp', the strongest results emphasize portable, comfort, ergonomic, wireless."
-    assert "an average rating of 4.2 from 1,234 reviews" in paras[2]
-    bullets = paras[3].split("\n- ")
-    assert bullets[0] == "Quick picks:" and len(bullets) == 6
-    assert bullets[1] == "Best overall: Lamp A" and bullets[2] == "Best value: Lamp B"
-    assert bullets[3] == "Best For School: P0"
-    assert row["w"].startswith("Lamp A ranks first because it combines portable, comfort, ergonomic with")
-    assert " It is rated 4.2 from 1,234 reviews." in row["w"]
-    assert "verified purchases" in row["w"] and row["w"].endswith(" It sits in the budget segment.")
+    assert '"desk lamp"' in paras[0] and "portable, comfort, ergonomic, wireless." in paras[0]
+    assert "well reviewed" in paras[2] and "4.2 out of 5 over 1,234 reviews" in paras[2]
+    assert paras[3].split("\n* ")[1:] == ["Top choice: Lamp A", "Good value: Lamp B", *(f"Best For School: P{i}" for i in range(3))]
+    assert row["w"].startswith("Lamp A ") and "portable, comfort, ergonomic." in row["w"]
+    assert "4.2 out of 5 over 1,234 reviews" in row["w"] and "confirmed" in row["w"] and row["w"].endswith("budget.")
 
 
 def test_texts_without_reviews_or_tags(spark):
     best = ("Lamp A", "more weakly supported by buyer feedback", 0.0, 0, [], 0.0, "unknown")
     row = _texts(spark, best, None, [], [])
     paras = row["o"].split("\n\n")
-    assert paras[0] == "For 'desk lamp', the strongest results balance relevance, quality, and user fit."
-    assert paras[2] == "The leading option stands out mainly because of its ranking and feature fit."
-    assert paras[3] == "Quick picks:\n- Best overall: Lamp A"
-    assert "combines strong relevance with" in row["w"]
-    assert "rated" not in row["w"] and "verified" not in row["w"] and "segment" not in row["w"]
+    assert len(paras) == 4 and paras[3].split("\n* ")[1:] == ["Top choice: Lamp A"]
+    assert row["w"] == "Lamp A matches this search best."
 
 
 def test_conform_and_fill_defaults(spark):

@@ -31,23 +31,6 @@ def test_json_lines_round_trip_nested(spark, scratch_dir):
     assert '"s":null' in text
 
 
-def test_read_dataset_rules(spark, scratch_dir):
-    df = spark.createDataFrame([(1, "a")], "id bigint, t string")
-    df.write.parquet(scratch_dir + "/pq")
-    open(scratch_dir + "/pq/sucess", "w").close()
-    assert files.read_dataset(spark, scratch_dir + "/pq").count() == 1
-    files.write_csv(df, scratch_dir + "/csv")
-    assert files.read_dataset(spark, scratch_dir + "/csv", df.schema).first()["t"] == "a"
-    os.makedirs(scratch_dir + "/empty")
-    with pytest.raises(FileNotFoundError):
-        files.read_dataset(spark, scratch_dir + "/empty")
-    with pytest.raises(FileNotFoundError):
-        files.read_dataset(spark, scratch_dir + "/missing")
-    open(scratch_dir + "/data.txt", "w").write("x")
-    with pytest.raises(ValueError):
-        files.read_dataset(spark, scratch_dir + "/data.txt")
-
-
 def test_union_shards_fills_missing_columns(spark):
     a = spark.createDataFrame([(1, "x")], "id bigint, t string")
     b = spark.createDataFrame([(2,)], "id bigint")

@@ -46,7 +46,8 @@ def raw_reviews(spark):
 
 
 def test_review_stream_survives_restart(spark, raw_reviews, scratch_dir):
-    parts = _split_files(spark, raw_reviews, "loaded_at", 4, scratch_dir + "/parts")
+    # Files arrive in no order, one per batch, so most rows are late by months.
+    parts = _split_files(spark, raw_reviews, F.xxhash64("review_id", "version", "loaded_at"), 4, scratch_dir + "/parts")
     live = scratch_dir + "/live"
     log, ck = scratch_dir + "/log", scratch_dir + "/ck"
     from shoplens.sources.tables import SCHEMAS
@@ -111,20 +112,60 @@ def test_request_stream_serves_each_request_once(spark, scratch_dir):
     index = build_index(spark.read.parquet(base + "/products.parquet"),
                         spark.read.parquet(base + "/item_embeddings.parquet")).cache()
     raw = spark.read.parquet(base + "/requests.parquet")
-    parts = _split_files(spark, raw, "received_at", 3, scratch_dir + "/parts")
-    # The last arrival slot is delivered a second time, inside the redelivery window.
+    parts = _split_files(spark, raw, F.xxhash64("request_id", "query"), 3, scratch_dir + "/parts")
+    # The newest and the oldest rows are delivered once more.
     raw.orderBy(F.col("received_at").desc()).limit(20).coalesce(1).write.parquet(parts + "/part04")
-    # The oldest rows are delivered once more, long after the window has passed them.
     raw.orderBy("received_at").limit(20).coalesce(1).write.parquet(parts + "/part05")
     live = scratch_dir + "/live"
     log, ck = scratch_dir + "/log", scratch_dir + "/ck"
     for upto in (2, 4, 4, 5):
         _stage(parts, live, upto)
         stream = spark.readStream.schema(SCHEMAS["requests"]).option("maxFilesPerTrigger", "1").parquet(live)
-        st.semantic_search_stream(stream, index, log, ck, k=100, redelivery_window="1 day")
+        st.semantic_search_stream(stream, index, log, ck, k=100)
     got = spark.read.parquet(log).drop("batch_id")
     want = search.semantic_search(searchable_requests(raw), index, 100)
     _same(got, want)
-    # Deduplication state holds only the ids still inside the window, not every id seen.
-    kept = spark.read.format("statestore").load(ck).count()
-    assert 0 < kept < raw.select("request_id").distinct().count()
+
+
+def test_registered_stream_goes_on_when_a_file_arrives(spark, scratch_dir):
+    import shutil
+    from shoplens.plans import streams
+    from shoplens.workspace import Store
+    base = scratch_dir + "/base"
+    shutil.copytree(data_dir("odd"), base, ignore=shutil.ignore_patterns("reviews.parquet"))
+    raw = spark.read.parquet(data_dir("odd") + "/reviews.parquet")
+    for half in (0, 1):
+        raw.where(F.pmod(F.xxhash64("review_id"), F.lit(2)) == half).coalesce(1).write.mode("append").parquet(
+            base + "/reviews.parquet")
+        got = streams.stream_ingest_reviews(spark, base)
+    _same(got, rv.current_reviews(raw))
+    log = spark.read.parquet(Store(spark, base).live_path("reviews") + "/log")
+    assert log.count() == raw.count()  # the first file was not read again
+
+
+def test_new_requests_do_not_retrain_the_model(spark, scratch_dir):
+    import shutil
+    from shoplens.workspace import Store
+    base = scratch_dir + "/base"
+    shutil.copytree(data_dir("odd"), base)
+    before = Store(spark, base)
+    shutil.copy(data_dir("sf0.001") + "/requests.parquet", base + "/requests.parquet")
+    after = Store(spark, base)
+    assert before.path("als_model") == after.path("als_model") and before.path("requests") != after.path("requests")
+
+
+@pytest.mark.parametrize("cutoff", ["1970-01-01", "2100-01-01"])
+def test_index_refresh_without_old_or_new_rows(spark, cutoff):
+    from shoplens.plans import jobs
+    from shoplens.plans.context import Pipeline
+    got = jobs.index_upsert(spark, data_dir("odd"), F.lit(cutoff).cast("timestamp"))
+    want = Pipeline.of(spark, data_dir("odd")).index()
+    _same(got, want)
+
+
+def test_repeated_index_refresh_rewrites_nothing(spark, scratch_dir):
+    from shoplens.operators import index
+    prods, embs = (spark.read.parquet(f"{data_dir('odd')}/{t}.parquet") for t in ("products", "item_embeddings"))
+    index.write_index_state(index.index_state(prods, embs, 4), scratch_dir + "/state")
+    changes = index.index_changes(prods, embs)
+    assert index.upsert_index_state(spark, scratch_dir + "/state", changes, 4, scratch_dir + "/staging") == 0
