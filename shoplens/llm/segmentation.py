@@ -6,12 +6,14 @@ probability. Adding Gumbel noise to log-probabilities and taking the k largest
 samples k distinct segmentations without replacement. The search never lists
 them: it draws the best one piece by piece, puts for every piece the bound of all
 segmentations that part ways there into a queue, and continues from the highest
-bound. Piece tables are kept per word, since no piece spans two words.
+bound. No piece spans two words, so the lattice is built once for every distinct
+word of a group of texts, for all these words together.
 
 The public model at hand merges pairs and has no piece probabilities; a piece's
 weight is the inverse of its rank in the vocabulary, as word counts have it.
-Samples depend on the row key and the seed alone. Null and empty texts have one
-empty segmentation. Texts with fewer ways to cut than asked for give all of them.
+Characters outside the vocabulary are spelt in bytes. Samples depend on the row
+key and the seed alone. Null and empty texts have one empty segmentation. Texts
+with fewer ways to cut than asked for give all of them.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ import heapq
 import math
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +31,12 @@ from pyspark.sql import functions as F
 
 from .common import table
 
+#: How the vocabulary writes a space.
 SPACE = "▁"
-#: Table entries after which a worker starts its word tables afresh.
-TABLE_LIMIT = 4_000_000
+#: A word with the spaces before it; spaces at the end of a text are a word of their own.
+WORD = re.compile(" *[^ ]+| +")
+#: Characters of the texts whose words share one lattice; a longer text has a lattice of its own.
+GROUP_CHARS = 1 << 21
 
 
 def model_file(tokenizer_dir: str | None = None) -> str:
@@ -40,148 +44,240 @@ def model_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-class Lattices:
-    """Piece choices of every word met so far: conditional probabilities of the next piece at each position."""
+class Vocabulary:
+    """Pieces as bytes, their log-weights, and a prefix tree over them (``child[node, byte]``; ``piece[node]`` or -1)."""
 
     def __init__(self, path: str):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        usable = [i for i in range(len(self.pieces)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        self.weight = {self.pieces[i]: (i, 1.0 / (n + 10)) for n, i in enumerate(usable)}
-        self.byte = {int(self.pieces[i][3:5], 16): i for i in range(len(self.pieces)) if model.is_byte(i)}
-        self.spelling = frozenset(self.byte.values())
-        self.longest = max(map(len, self.weight))
-        self.split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
-        self.clear()
-
-    def clear(self) -> None:
-        self.word: dict[str, int] = {}
-        self.first, self.cumulated, self.chance = array("q"), array("d"), array("d")
-        self.piece, self.next = array("q"), array("q")
-
-    def add(self, word: str) -> int:
-        """Table the pieces at each position of a word; returns its first position's number."""
-        size, weight, base = len(word), self.weight, len(self.first)
-        total, edges = [0.0] * size + [1.0], [[] for _ in word]
-        for i in range(size - 1, -1, -1):
-            for j in range(i + 1, min(size, i + self.longest) + 1):
-                if found := weight.get(word[i:j]):
-                    edges[i].append((found[1] * total[j], found[0], j))
-            if not edges[i] or edges[i][0][2] > i + 1:  # a character outside the vocabulary is spelt in bytes
-                edges[i].append((1e-9 * total[i + 1], -ord(word[i]) - 1, i + 1))
-            total[i] = sum(e[0] for e in edges[i])
-        for i, choices in enumerate(edges):
-            self.first.append(len(self.piece))
-            passed = 0.0
-            for mass, piece, j in choices:
-                passed += mass / total[i]
-                self.cumulated.append(base + i + passed)
-                self.chance.append(mass / total[i])
-                self.piece.append(piece)
-                self.next.append(base + j if j < size else -1)
-            self.cumulated[-1] = base + i + 1.0
-        self.word[word] = base
-        return base
-
-    def decode(self, ids: list[int]) -> str:
+        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        self.spelling = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode()
+                         for i, p in enumerate(pieces)]
+        usable = [i for i in range(len(pieces)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
+                  and WORD.fullmatch(self.spelling[i].decode())]
+        self.log_weight = np.full(len(pieces), -math.log(len(usable) + 10))
+        self.log_weight[usable] = -np.log(np.arange(len(usable)) + 10)
+        self.byte = np.zeros(256, np.int64)
+        for i in filter(model.is_byte, range(len(pieces))):
+            self.byte[self.spelling[i][0]] = i
+        links: dict[tuple[int, int], int] = {}
+        ends = {}
+        for i in usable:
+            node = 0
+            for b in self.spelling[i]:
+                node = links.setdefault((node, b), len(links) + 1)
+            ends[node] = i
+        self.child = np.zeros((len(links) + 1, 256), np.int32)
+        self.child[tuple(np.array(list(links)).T)] = list(links.values())
+        self.piece = np.full(len(links) + 1, -1)
+        self.piece[list(ends)] = list(ends.values())
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids."""
-        text = [self.pieces[i] for i in ids]
-        if self.spelling.isdisjoint(ids):
-            return "".join(text).replace(SPACE, " ")[1:]
-        raw = b"".join(bytes([int(p[3:5], 16)]) if i in self.spelling else p.encode() for i, p in zip(ids, text, strict=True))
-        return raw.decode("utf-8", "replace").replace(SPACE, " ")[1:]
-
-    def spelt(self, edges: np.ndarray, pieces: np.ndarray) -> list[int]:
-        """Piece ids along a path, characters outside the vocabulary as bytes."""
-        ids = pieces[edges].tolist()
-        if min(ids, default=0) >= 0:
-            return ids
-        return [x for i in ids for x in ([i] if i >= 0 else [self.byte[b] for b in chr(-i - 1).encode("utf-8", "replace")])]
-
-    def sample(self, text: str, k: int, seed: list[int]) -> list[tuple[list[int], float, float]]:
-        """Up to k distinct segmentations as ``(ids, log-probability, inclusion probability)``, best first."""
-        if not text:
-            return [([], 0.0, 1.0)]
-        if len(self.piece) > TABLE_LIMIT:
-            self.clear()
-        known = self.word
-        starts = np.array([known[w] if w in known else self.add(w) for w in self.split(SPACE + text.replace(" ", SPACE))])
-        cumulated, chance, piece, after = (np.frombuffer(x, t) for x, t in (
-            (self.cumulated, np.float64), (self.chance, np.float64), (self.piece, np.int64), (self.next, np.int64)))
-        rng = np.random.default_rng(seed)
-
-        def draw(at: np.ndarray) -> np.ndarray:
-            """Edges drawn from the given positions to the ends of their words, in text order."""
-            rows, order, found, step = np.arange(len(at)), [], [], 0
-            while len(at):
-                edge = np.searchsorted(cumulated, at + rng.random(len(at)), side="right")
-                order.append(rows * 4096 + step)
-                found.append(edge)
-                at = after[edge]
-                rows, at, step = rows[at >= 0], at[at >= 0], step + 1
-            return np.concatenate(found)[np.argsort(np.concatenate(order), kind="stable")] if found else np.zeros(0, np.int64)
-
-        queue: list[tuple] = []
-
-        def push(path: np.ndarray, fixed: int, bound: float, barred: tuple[int, ...]) -> None:
-            """Queue what parts ways with the path at piece ``fixed`` or later; there, ``barred`` edges are used up."""
-            p = chance[path]
-            log = np.concatenate(([0.0], np.cumsum(np.log(p))))
-            left = 1 - p[fixed:]
-            left[0] = 1 - chance[list(barred)].sum()
-            last = cumulated[path[fixed:]] % 1 == 0
-            alone = last & (np.floor(cumulated[np.maximum(path[fixed:] - 1, 0)]) < cumulated[path[fixed:]] - 1)
-            left[alone | (left < 1e-12)] = 0
-            with np.errstate(divide="ignore"):
-                noisy = log[fixed:-1] + np.log(left) + rng.gumbel(size=len(left))
-            noisy = -np.logaddexp(-noisy, -bound)
-            best = np.argsort(-noisy)[:k]
-            for i in best[np.isfinite(noisy[best])].tolist():
-                heapq.heappush(queue, (-noisy[i], len(queue), rng.integers(1 << 62), path, fixed + i,
-                                       barred if i == 0 else (int(path[fixed + i]),)))
-
-        out: list[tuple[list[int], float]] = []
-        path, bound = draw(starts), float(rng.gumbel())
-        push(path, 0, bound, (int(path[0]),))
-        out.append((path, float(np.log(chance[path]).sum())))
-        while queue and len(out) < k:
-            noisy, _, _, path, at, barred = heapq.heappop(queue)
-            position = int(np.searchsorted(np.frombuffer(self.first, np.int64), path[at], side="right")) - 1
-            begin = self.first[position]
-            end = self.first[position + 1] if position + 1 < len(self.first) else len(piece)
-            choices = np.array([e for e in range(begin, end) if e not in barred])
-            edge = int(rng.choice(choices, p=chance[choices] / chance[choices].sum()))
-            rest = starts[int((after[path[:at]] < 0).sum()) + 1:]
-            rest = np.append(after[edge], rest) if after[edge] >= 0 else rest
-            path = np.concatenate([path[:at], [edge], draw(rest)])
-            push(path, at, -noisy, (*barred, edge))
-            out.append((path, float(np.log(chance[path]).sum())))
-        cut = -queue[0][0] if queue else -math.inf
-        return [(self.spelt(p, piece), log, 1.0 if cut == -math.inf else -math.expm1(-math.exp(min(log - cut, 700))))
-                for p, log in out]
+        return b"".join(map(self.spelling.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+
+
+class Lattice:
+    """All ways to cut some words into pieces.
+
+    Edges lie together by the place where their piece starts, and places are
+    numbered. ``chance`` is an edge's probability among those of its place,
+    ``before`` that of the edges before it, ``rest`` that of all others, ``after`` the place it leads to, or -1 at
+    the end of the word. ``start`` is each word's first place.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, words: list[str]):
+        raw = [w.encode("utf-8", "replace") for w in words]
+        data = np.frombuffer(b"\0".join([*raw, b""]), np.uint8)  # a zero byte ends each word, as no piece holds one
+        ends = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)) + 1) - 1
+        inside = np.ones(len(data), bool)
+        inside[ends] = False
+        left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(data))
+        order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable")
+        lead = ((data & 0xC0) != 0x80) & inside
+        char = np.cumsum(lead | ~inside) - 1
+        heads = np.append(np.flatnonzero(lead | ~inside), len(data))
+        known = np.zeros(len(heads), bool)
+        known[char[ends]] = True
+
+        at, depth, found = order[lead[order]], 0, []
+        node = np.zeros(len(at), np.int32)
+        while len(at):
+            node = vocabulary.child[node, data[at + depth]]
+            at, node = at[node > 0], node[node > 0]
+            depth += 1
+            piece = vocabulary.piece[node]
+            hit = piece >= 0
+            found.append((at[hit], at[hit] + depth, piece[hit]))
+            single = char[at[hit]]
+            known[single[heads[single + 1] == at[hit] + depth]] = True
+        spelt = order[~known[char[order]]]
+        found.append((spelt, spelt + 1, vocabulary.byte[data[spelt]]))
+        begin, end, self.piece = (np.concatenate(x) for x in zip(*found, strict=True))
+        rank = np.empty(len(data), np.int32)
+        rank[order] = np.arange(len(data), dtype=np.int32)
+        by_place = np.argsort(rank[begin], kind="stable")
+        begin, end, self.piece = begin[by_place], end[by_place], self.piece[by_place]
+        self.first = np.flatnonzero(np.diff(begin, prepend=-1))
+        self.size = np.diff(self.first, append=len(begin))
+        self.place = np.repeat(np.arange(len(self.first)), self.size)
+
+        # Weight of all ways to the end of the word, from its last letter to its first, for all words at once.
+        weight, total = vocabulary.log_weight[self.piece], np.full(len(data), -np.inf)
+        total[ends] = 0
+        places = begin[self.first]
+        steps = np.append(np.flatnonzero(np.diff(left[places], prepend=0)), len(places))
+        edges = np.append(self.first, len(begin))
+        for lo, hi in zip(steps[:-1].tolist(), steps[1:].tolist(), strict=True):
+            a, b = edges[lo], edges[hi]
+            ways = weight[a:b] + total[end[a:b]]
+            cuts = self.first[lo:hi] - a
+            top = np.maximum(np.maximum.reduceat(ways, cuts), -1e300)
+            total[places[lo:hi]] = top + np.log(np.maximum(np.add.reduceat(np.exp(ways - np.repeat(top, self.size[lo:hi])), cuts), 1e-300))
+        self.chance = np.exp(weight + total[end] - total[begin])
+        others = np.add.reduceat(np.where(self.chance > 0.5, 0, self.chance), self.first)
+        self.rest = np.where(self.chance > 0.5, others[self.place], 1 - self.chance)
+        passed = np.cumsum(self.chance) - self.chance
+        self.before = passed - passed[self.first][self.place]
+        number = np.full(len(data), -1)
+        number[places] = np.arange(len(places))
+        self.after = number[end]
+        self.start = dict(zip(words, number[np.append(0, ends[:-1] + 1)].tolist(), strict=True))
+
+    def draw(self, at: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Edges drawn from the given places to the ends of their words, in the given order; how many for each."""
+        rows, steps, length = np.arange(len(at)), [], np.zeros(len(at), np.int64)
+        while len(at):
+            edge, seeds = self.first[at] + self.size[at] - 1, seeds + np.uint64(0x9E3779B97F4A7C15)
+            chosen = _uniform(seeds)
+            high = np.flatnonzero(self.before[edge] > chosen)
+            while len(high):
+                edge[high] -= 1
+                high = high[self.before[edge[high]] > chosen[high]]
+            steps.append((rows, edge))
+            length[rows] += 1
+            at = self.after[edge]
+            more = at >= 0
+            rows, at, seeds = rows[more], at[more], seeds[more]
+        begin, path = np.cumsum(length) - length, np.empty(length.sum(), np.int64)
+        for n, (rows, edge) in enumerate(steps):
+            path[begin[rows] + n] = edge
+        return path, length
+
+
+def _uniform(seeds: np.ndarray) -> np.ndarray:
+    """Numbers from 0 to 1 that look random, one for each seed (SplitMix64)."""
+    z = (seeds ^ (seeds >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((z ^ (z >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+
+
+class Search:
+    """The search for the k best segmentations of one text: what is found, and a queue of what is not looked into."""
+
+    def __init__(self, lattice: Lattice, words: list[str], k: int, seed: list[int]):
+        self.lattice, self.k, self.rng = lattice, k, np.random.default_rng(seed)
+        self.starts = np.fromiter(map(lattice.start.__getitem__, words), np.int64, len(words))
+        self.found: list[tuple[np.ndarray, float]] = []
+        self.queue: list[tuple] = []
+        self.fixed, self.bound, self.barred = np.zeros(0, np.int64), float(self.rng.gumbel()), ()
+
+    def choices(self, edge: int, barred: tuple[int, ...]) -> np.ndarray:
+        """Edges that start where the given one does, without the barred ones."""
+        begin = self.lattice.first[self.lattice.place[edge]]
+        return np.array([e for e in range(begin, begin + self.lattice.size[self.lattice.place[edge]]) if e not in barred], np.int64)
+
+    def next(self) -> np.ndarray:
+        """Fix the beginning of the next segmentation; returns the places from which the rest is to be drawn."""
+        if not self.found:
+            return self.starts
+        if not self.queue or len(self.found) == self.k:
+            return self.starts[:0]
+        noisy, _, _, path, at, barred = heapq.heappop(self.queue)
+        lattice, open_ = self.lattice, self.choices(path[at], barred)
+        edge = int(self.rng.choice(open_, p=lattice.chance[open_] / lattice.chance[open_].sum()))
+        self.fixed, self.bound, self.barred = np.append(path[:at], edge), -noisy, barred
+        later = self.starts[int((lattice.after[path[:at]] < 0).sum()) + 1:]
+        if lattice.after[edge] >= 0:
+            return np.append(lattice.after[edge], later)
+        if len(later) == 0:
+            self.take(later)
+        return later
+
+    def take(self, drawn: np.ndarray) -> None:
+        """Add the segmentation that goes on as drawn; queue all that part ways with it after its fixed beginning."""
+        path, at = np.concatenate([self.fixed, drawn]), max(len(self.fixed) - 1, 0)
+        log = np.cumsum(np.log(self.lattice.chance[path]))
+        self.found.append((path, float(log[-1])))
+        barred, rest = (*self.barred, int(path[at])), self.lattice.rest[path[at:]]
+        rest[0] = self.lattice.chance[self.choices(path[at], barred)].sum()
+        with np.errstate(divide="ignore"):
+            noisy = np.log(rest) + self.rng.gumbel(size=len(rest))
+        noisy[1:] += log[at:-1]
+        noisy[0] += log[at - 1] if at else 0
+        noisy = -np.logaddexp(-noisy, -self.bound)
+        best = np.argpartition(-noisy, self.k - 1)[:self.k] if len(noisy) > self.k else np.arange(len(noisy))
+        for i in best[np.isfinite(noisy[best])].tolist():
+            heapq.heappush(self.queue, (-noisy[i], len(self.found), i, path, at + i, barred if i == 0 else (int(path[at + i]),)))
+
+    def result(self) -> list[tuple[np.ndarray, float, float]]:
+        cut = -self.queue[0][0] if self.queue else -math.inf
+        return [(self.lattice.piece[path].astype(np.uint32), log,
+                 1.0 if cut == -math.inf else -math.expm1(-math.exp(min(log - cut, 700)))) for path, log in self.found]
+
+
+def sample(vocabulary: Vocabulary, texts: list[str | None], k: int, seeds: list[list[int]]
+           ) -> list[list[tuple[np.ndarray, float, float]]]:
+    """Up to k distinct segmentations of each text: ``(ids, log-probability, inclusion probability)``, best first."""
+    words = [split_words(t) for t in texts]
+    distinct = list(dict.fromkeys(w for found in words for w in found))
+    if not distinct:
+        return [[(np.zeros(0, np.uint32), 0.0, 1.0)] for _ in texts]
+    lattice = Lattice(vocabulary, distinct)
+    searches = [Search(lattice, found, k, seed) if found else None for found, seed in zip(words, seeds, strict=True)]
+    for _ in range(k):
+        drawing = [(s, at) for s in searches if s and len(at := s.next())]
+        if not drawing:
+            continue
+        path, length = lattice.draw(np.concatenate([at for _, at in drawing]), np.concatenate(
+            [s.rng.integers(0, 2**64, len(at), np.uint64) for s, at in drawing]))
+        ends = np.cumsum([0, *(len(at) for _, at in drawing)])
+        cuts = np.append(0, np.cumsum(length))[ends]
+        for (s, _), a, b in zip(drawing, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            s.take(path[a:b])
+    return [s.result() if s else [(np.zeros(0, np.uint32), 0.0, 1.0)] for s in searches]
+
+
+def split_words(text: str | None) -> list[str]:
+    """Words of a text with the spaces before them; the first one gets a space, as the model has it."""
+    return WORD.findall(" " + text) if text else []
 
 
 def segmentations(docs: DataFrame, key: Column, k: int, seed: int = 0, tokenizer_dir: str | None = None) -> DataFrame:
     """Sampled segmentations of every text: the input's ``doc_id`` with ``sample, ids, log_prob, inclusion, restored``.
 
-    ``key`` seeds the samples of a row; ``restored`` tells that the ids decode to
-    the very text.
+    ``key`` seeds the samples of a row; ``ids`` are little-endian unsigned
+    32-bit piece ids; ``restored`` tells that they decode to the very text.
     """
     path = model_file(tokenizer_dir)
+    columns = ["doc_id", "sample", "ids", "log_prob", "inclusion", "restored"]
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary(path)
+        for batch in batches:
+            group = batch.text.map(lambda t: len(t or "")).cumsum() // GROUP_CHARS
+            for _, texts in batch.groupby(group):
+                found = sample(vocabulary, texts.text.tolist(), k, [[seed, row_key] for row_key in texts.key])
+                yield pd.DataFrame([
+                    (doc_id, n, ids.tobytes(), log, chance, vocabulary.decode(ids) == (text or ""))
+                    for doc_id, text, samples in zip(texts.doc_id, texts.text, found, strict=True)
+                    for n, (ids, log, chance) in enumerate(samples)], columns=columns)
 
-    @F.pandas_udf("array<struct<sample:int,ids:binary,log_prob:double,inclusion:double,restored:boolean>>")
-    def sample(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        lattices = Lattices(path)
-        for texts, keys in batches:
-            yield pd.Series([[{"sample": n, "ids": array("I", ids).tobytes(), "log_prob": log, "inclusion": chance,
-                               "restored": lattices.decode(ids) == (text or "")}
-                              for n, (ids, log, chance) in enumerate(lattices.sample(text or "", k, [seed, key]))]
-                             for text, key in zip(texts, keys, strict=True)])
-
-    hashed = F.shiftrightunsigned(F.xxhash64(key), 1)
-    return docs.select("doc_id", F.explode(sample("text", hashed)).alias("s")).select("doc_id", "s.*")
+    rows = docs.select("doc_id", "text", F.shiftrightunsigned(F.xxhash64(key), 1).alias("key"))
+    return rows.mapInPandas(
+        cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, sample int, ids binary, log_prob double, "
+             "inclusion double, restored boolean")
 
 
 def sampled_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -191,18 +191,25 @@ def test_licence_notices(spark):
 
 
 def test_sampled_segmentations(spark):
-    lattices = segmentation.Lattices(segmentation.model_file())
+    vocabulary = segmentation.Vocabulary(segmentation.model_file())
+    weight = {vocabulary.spelling[i]: (i, np.exp(vocabulary.log_weight[i])) for i in vocabulary.piece[vocabulary.piece >= 0]}
 
     def every(word):
         return [([], 1.0)] if not word else [
-            ([found[0], *rest], found[1] * p) for j in range(1, len(word) + 1) if (found := lattices.weight.get(word[:j]))
+            ([found[0], *rest], found[1] * p) for j in range(1, len(word) + 1) if (found := weight.get(word[:j]))
             for rest, p in every(word[j:])]
 
-    ways = {tuple(ids): p for ids, p in every("▁thea")}
-    runs = [lattices.sample("thea", 2, [i]) for i in range(4000)]
-    likely = max(ways, key=ways.get)
-    assert abs(sum(tuple(r[0][0]) == likely for r in runs) / 4000 - ways[likely] / sum(ways.values())) < 0.04
-    assert all(r[0][0] != r[1][0] for r in runs) and len(lattices.sample("thea", 99, [1])) == len(ways)
+    ways = {tuple(ids): p for ids, p in every(b" thea")}
+    likely, whole = max(ways, key=ways.get), sum(ways.values())
+    runs = segmentation.sample(vocabulary, ["thea"] * 4000, 2, [[i] for i in range(4000)])
+    assert abs(sum(tuple(r[0][0]) == likely for r in runs) / 4000 - ways[likely] / whole) < 0.04
+    assert all(tuple(r[0][0]) != tuple(r[1][0]) for r in runs)
+    every_way = segmentation.sample(vocabulary, ["thea"], 99, [[1]])[0]
+    assert {tuple(ids): pytest.approx(log) for ids, log, _ in every_way} == {w: np.log(p / whole) for w, p in ways.items()}
+    together = segmentation.sample(vocabulary, ["thea", None, "the tea  ", "x" * 5000], 2, [[1], [2], [3], [4]])
+    alone = segmentation.sample(vocabulary, ["the tea  "], 2, [[3]])[0]
+    assert [tuple(ids) for ids, _, _ in together[2]] == [tuple(ids) for ids, _, _ in alone]
+    assert [vocabulary.decode(r[1][0]) for r in together[2:]] == ["the tea  ", "x" * 5000] and len(together[1]) == 1
     found = segmentation.segmentations(docs_of(spark, ODD), F.col("doc_id"), 2).collect()
     assert all(r.restored for r in found) and {r.doc_id for r in found} == set(range(len(ODD)))
     assert array("I", found[-1].ids) != array("I", found[-2].ids)
