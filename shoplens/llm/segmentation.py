@@ -58,7 +58,7 @@ class Vocabulary:
                   and WORD.fullmatch(self.spelling[i].decode())]
         self.log_weight = np.full(len(pieces), -math.log(len(usable) + 10))
         self.log_weight[usable] = -np.log(np.arange(len(usable)) + 10)
-        self.byte = np.zeros(256, np.int64)
+        self.byte = np.zeros(256, np.int32)
         for i in filter(model.is_byte, range(len(pieces))):
             self.byte[self.spelling[i][0]] = i
         links: dict[tuple[int, int], int] = {}
@@ -70,7 +70,7 @@ class Vocabulary:
             ends[node] = i
         self.child = np.zeros((len(links) + 1, 256), np.int32)
         self.child[tuple(np.array(list(links)).T)] = list(links.values())
-        self.piece = np.full(len(links) + 1, -1)
+        self.piece = np.full(len(links) + 1, -1, np.int32)
         self.piece[list(ends)] = list(ends.values())
 
     def decode(self, ids: np.ndarray) -> str:
@@ -94,24 +94,26 @@ class Lattice:
         inside = np.ones(len(data), bool)
         inside[ends] = False
         left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(data))
-        order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable")
+        order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable").astype(np.int32)
         lead = ((data & 0xC0) != 0x80) & inside
-        char = np.cumsum(lead | ~inside) - 1
+        char = np.cumsum(lead | ~inside, dtype=np.int32) - 1
         heads = np.append(np.flatnonzero(lead | ~inside), len(data))
         known = np.zeros(len(heads), bool)
         known[char[ends]] = True
 
-        at, depth, found = order[lead[order]], 0, []
+        at, depth, found, steps = order[lead[order]], 0, [], vocabulary.child.ravel()
         node = np.zeros(len(at), np.int32)
         while len(at):
-            node = vocabulary.child[node, data[at + depth]]
-            at, node = at[node > 0], node[node > 0]
+            node = steps[node * 256 + data[at + depth]]
+            going = np.flatnonzero(node)
+            at, node = at[going], node[going]
             depth += 1
             piece = vocabulary.piece[node]
-            hit = piece >= 0
+            hit = np.flatnonzero(piece >= 0)
             found.append((at[hit], at[hit] + depth, piece[hit]))
-            single = char[at[hit]]
-            known[single[heads[single + 1] == at[hit] + depth]] = True
+            if depth <= 4:
+                single = char[at[hit]]
+                known[single[heads[single + 1] == at[hit] + depth]] = True
         spelt = order[~known[char[order]]]
         found.append((spelt, spelt + 1, vocabulary.byte[data[spelt]]))
         begin, end, self.piece = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -121,7 +123,7 @@ class Lattice:
         begin, end, self.piece = begin[by_place], end[by_place], self.piece[by_place]
         self.first = np.flatnonzero(np.diff(begin, prepend=-1))
         self.size = np.diff(self.first, append=len(begin))
-        self.place = np.repeat(np.arange(len(self.first)), self.size)
+        self.place = np.repeat(np.arange(len(self.first), dtype=np.int32), self.size)
 
         # Weight of all ways to the end of the word, from its last letter to its first, for all words at once.
         weight, total = vocabulary.log_weight[self.piece], np.full(len(data), -np.inf)
@@ -140,8 +142,8 @@ class Lattice:
         self.rest = np.where(self.chance > 0.5, others[self.place], 1 - self.chance)
         passed = np.cumsum(self.chance) - self.chance
         self.before = passed - passed[self.first][self.place]
-        number = np.full(len(data), -1)
-        number[places] = np.arange(len(places))
+        number = np.full(len(data), -1, np.int32)
+        number[places] = np.arange(len(places), dtype=np.int32)
         self.after = number[end]
         self.start = dict(zip(words, number[np.append(0, ends[:-1] + 1)].tolist(), strict=True))
 
