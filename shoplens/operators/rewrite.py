@@ -13,7 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import config
 from ..functions.rewrite import parse_rewrite, rewrite_prompt
+from ..functions.text import feature_tags
 
 _MODELS: dict = {}
 
@@ -88,3 +90,20 @@ def polish(docs: DataFrame, parsed: DataFrame) -> DataFrame:
             .withColumn("why_best_overall_polished", F.when(ok, F.col("_wb")).otherwise(F.col("why_best_overall")))
             .withColumn("rewrite_parsed", ok)
             .drop("_ov", "_wb"))
+
+
+def fact_check(completions: DataFrame, requests: DataFrame, top: DataFrame, patterns=config.FEATURE_PATTERNS) -> DataFrame:
+    """Features that a reworded explanation claims, and those of them that nothing supports.
+
+    A claim is supported by the ``key_features`` of one of the request's rows in
+    ``top``, or by its query, which the explanation quotes. Unlike in product
+    texts, "anc" counts only as a word of its own, so "balance" claims nothing.
+    """
+    words = [(tag, pattern.replace("|anc", r"|\banc\b")) for tag, pattern in patterns]
+    told = F.concat_ws(" ", "overview", "why_best_overall")
+    known = top.groupBy("request_id").agg(F.flatten(F.collect_set("key_features")).alias("known"))
+    asked = requests.select("request_id", feature_tags(F.col("query"), F.lit(""), words).alias("asked"))
+    return (completions.where("parsed").join(known, "request_id").join(asked, "request_id")
+            .withColumn("mentioned", feature_tags(told, F.lit(""), words))
+            .withColumn("unsupported", F.array_except(F.array_except("mentioned", "known"), "asked"))
+            .select("request_id", "attempt", "mentioned", "unsupported", (F.size("unsupported") == 0).alias("faithful")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import annotate as an
-from ..operators import catalog, collaborative, explain, index, ranking, requests, reviews, rewrite, search
+from ..operators import catalog, collaborative, demand, explain, index, ranking, requests, reviews, rewrite, search
 from ..sources.files import write_csv, write_json
 from .context import Pipeline
 
@@ -157,6 +157,13 @@ def semantic_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.semantic_search(p.searchable(), p.index(), p.settings.search.top_k)
 
 
+def search_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demand per query text and how well the catalogue answers it, to find products worth adding."""
+    p = _p(spark, base_dir)
+    asked = p.requests().where("searchable")
+    return demand.search_demand(asked, search.semantic_search(p.searchable(), p.index(), p.settings.search.top_k))
+
+
 def retrieve_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Candidate table: the 100 most similar indexed items per searchable request."""
     p = _p(spark, base_dir)
@@ -277,6 +284,12 @@ def parse_completions(spark: SparkSession, base_dir: str) -> DataFrame:
     return rewrite.parse_completions(_p(spark, base_dir).source("completions"))
 
 
+def rewrite_fact_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reworded explanations with the product features they claim without support, to hold them back."""
+    p = _p(spark, base_dir)
+    return rewrite.fact_check(rewrite.parse_completions(p.source("completions")), p.requests(), p.annotated())
+
+
 def polish_explanations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Explanation documents with reworded texts, drafts kept where no rewrite parsed."""
     p = _p(spark, base_dir)
@@ -429,6 +442,25 @@ def embed_queries(spark: SparkSession, base_dir: str, encoder_factory, batch_siz
     return embed_distinct(reqs, "query", encoder_factory, batch_size=batch_size, max_length=max_length)
 
 
+def search_from_text(spark: SparkSession, base_dir: str, encoder_factory, batch_size: int = 64,
+                     max_length: int = 256) -> DataFrame:
+    """The ten closest products of every typed query, queries and products encoded by the caller's encoder.
+
+    Equal queries are encoded and searched once. Blank queries give no rows.
+    """
+    from ..functions.text import collapse_whitespace
+    from ..operators.inference import embed_texts
+    p = _p(spark, base_dir)
+    products = p.products_current().select("item_id", F.coalesce("title", F.lit("")).alias("title"), "product_text")
+    vectors = embed_texts(products, "product_text", encoder_factory, ["item_id", "title"], batch_size, max_length)
+    asked = p.requests().select("request_id", "query").where(collapse_whitespace("query") != "")
+    distinct = asked.groupBy("query").agg(F.min("request_id").alias("first"))
+    queries = embed_texts(distinct, "query", encoder_factory, ["first"], batch_size, max_length, out_col="query_vec")
+    found = search.semantic_search(queries.withColumnRenamed("first", "request_id"), vectors, p.settings.search.top_k)
+    return (asked.join(distinct, "query").join(found.withColumnRenamed("request_id", "first"), "first")
+            .select("request_id", "rank", "query", "item_id", "title", "semantic_score"))
+
+
 def mean_pool_tokens(spark: SparkSession, base_dir: str, encoder_factory, batch_size: int = 64,
                      max_length: int = 256) -> DataFrame:
     """Per current product, the masked mean of the encoder's token vectors (pooled in Spark)."""
