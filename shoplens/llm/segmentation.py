@@ -26,6 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,14 @@ from .common import table
 
 #: How the vocabulary writes a space.
 SPACE = "▁"
-#: A word with the spaces before it; spaces at the end of a text are a word of their own.
+#: A word with the spaces before it, as pieces hold it; spaces at the end of a text are a word of their own.
 WORD = re.compile(" *[^ ]+| +")
 #: Characters of the texts whose words share one lattice; a longer text has a lattice of its own.
 GROUP_CHARS = 1 << 21
+#: More than the greatest Gumbel noise that can come from a random number of 53 bits.
+MOST_NOISE = 37
+#: Places of a segmentation that get their noise at once.
+STEP = 128
 
 
 def model_file(tokenizer_dir: str | None = None) -> str:
@@ -54,6 +60,7 @@ class Vocabulary:
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.spelling = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode()
                          for i, p in enumerate(pieces)]
+        self.raw = pa.array(self.spelling, pa.large_binary())
         usable = [i for i in range(len(pieces)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
                   and WORD.fullmatch(self.spelling[i].decode())]
         self.log_weight = np.full(len(pieces), -math.log(len(usable) + 10))
@@ -75,7 +82,9 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids."""
-        return b"".join(map(self.spelling.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+        pieces = self.raw.take(pa.array(ids))
+        size = pc.sum(pc.binary_length(pieces)).as_py() or 0
+        return pieces.buffers()[2].to_pybytes()[:size].decode("utf-8", "replace")[1:] if size else ""
 
 
 class Lattice:
@@ -84,15 +93,14 @@ class Lattice:
     Edges lie together by the place where their piece starts, and places are
     numbered. ``chance`` is an edge's probability among those of its place,
     ``before`` that of the edges before it, ``rest`` that of all others, ``after`` the place it leads to, or -1 at
-    the end of the word. ``start`` is each word's first place.
+    the end of the word. ``start`` holds each word's first place.
     """
 
-    def __init__(self, vocabulary: Vocabulary, words: list[str]):
-        raw = [w.encode("utf-8", "replace") for w in words]
-        data = np.frombuffer(b"\0".join([*raw, b""]), np.uint8)  # a zero byte ends each word, as no piece holds one
-        ends = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)) + 1) - 1
-        inside = np.ones(len(data), bool)
-        inside[ends] = False
+    def __init__(self, vocabulary: Vocabulary, words: pa.LargeBinaryArray):
+        ends = np.cumsum(pc.binary_length(words).to_numpy() + 1) - 1
+        data, inside = np.zeros(ends[-1] + 1, np.uint8), np.ones(ends[-1] + 1, bool)
+        inside[ends] = False  # a zero byte ends each word, as no piece holds one
+        data[inside] = np.frombuffer(words.buffers()[2], np.uint8)[:len(data) - len(ends)]
         left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(data))
         order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable").astype(np.int32)
         lead = ((data & 0xC0) != 0x80) & inside
@@ -145,7 +153,7 @@ class Lattice:
         number = np.full(len(data), -1, np.int32)
         number[places] = np.arange(len(places), dtype=np.int32)
         self.after = number[end]
-        self.start = dict(zip(words, number[np.append(0, ends[:-1] + 1)].tolist(), strict=True))
+        self.start = number[np.append(0, ends[:-1] + 1)]
 
     def draw(self, at: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Edges drawn from the given places to the ends of their words, in the given order; how many for each."""
@@ -178,9 +186,8 @@ def _uniform(seeds: np.ndarray) -> np.ndarray:
 class Search:
     """The search for the k best segmentations of one text: what is found, and a queue of what is not looked into."""
 
-    def __init__(self, lattice: Lattice, words: list[str], k: int, seed: list[int]):
-        self.lattice, self.k, self.rng = lattice, k, np.random.default_rng(seed)
-        self.starts = np.fromiter(map(lattice.start.__getitem__, words), np.int64, len(words))
+    def __init__(self, lattice: Lattice, starts: np.ndarray, k: int, seed: list[int]):
+        self.lattice, self.starts, self.k, self.rng = lattice, starts, k, np.random.default_rng(seed)
         self.found: list[tuple[np.ndarray, float]] = []
         self.queue: list[tuple] = []
         self.fixed, self.bound, self.barred = np.zeros(0, np.int64), float(self.rng.gumbel()), ()
@@ -208,20 +215,25 @@ class Search:
         return later
 
     def take(self, drawn: np.ndarray) -> None:
-        """Add the segmentation that goes on as drawn; queue all that part ways with it after its fixed beginning."""
+        """Add the segmentation that goes on as drawn; queue all that part ways with it after its fixed beginning.
+
+        Only the k greatest bounds matter. Noise is limited, so places too unlikely to reach them get none.
+        """
         path, at = np.concatenate([self.fixed, drawn]), max(len(self.fixed) - 1, 0)
-        log = np.cumsum(np.log(self.lattice.chance[path]))
+        log = np.append(0.0, np.cumsum(np.log(self.lattice.chance[path])))
         self.found.append((path, float(log[-1])))
-        barred, rest = (*self.barred, int(path[at])), self.lattice.rest[path[at:]]
-        rest[0] = self.lattice.chance[self.choices(path[at], barred)].sum()
-        with np.errstate(divide="ignore"):
-            noisy = np.log(rest) + self.rng.gumbel(size=len(rest))
-        noisy[1:] += log[at:-1]
-        noisy[0] += log[at - 1] if at else 0
-        noisy = -np.logaddexp(-noisy, -self.bound)
-        best = np.argpartition(-noisy, self.k - 1)[:self.k] if len(noisy) > self.k else np.arange(len(noisy))
+        barred, noisy, k = (*self.barred, int(path[at])), np.zeros(0), self.k
+        while (i := at + len(noisy)) < len(path) and (
+                len(noisy) < k or np.partition(noisy, -k)[-k] < log[i] + MOST_NOISE):
+            rest = self.lattice.rest[path[i:i + STEP]]
+            if i == at:
+                rest[0] = self.lattice.chance[self.choices(path[at], barred)].sum()
+            with np.errstate(divide="ignore"):
+                noisy = np.append(noisy, np.log(rest) + self.rng.gumbel(size=len(rest)) + log[i:i + len(rest)])
+        best = np.argpartition(-noisy, k - 1)[:k] if len(noisy) > k else np.arange(len(noisy))
         for i in best[np.isfinite(noisy[best])].tolist():
-            heapq.heappush(self.queue, (-noisy[i], len(self.found), i, path, at + i, barred if i == 0 else (int(path[at + i]),)))
+            bound = -float(np.logaddexp(-noisy[i], -self.bound))
+            heapq.heappush(self.queue, (-bound, len(self.found), i, path, at + i, barred if i == 0 else (int(path[at + i]),)))
 
     def result(self) -> list[tuple[np.ndarray, float, float]]:
         cut = -self.queue[0][0] if self.queue else -math.inf
@@ -232,12 +244,12 @@ class Search:
 def sample(vocabulary: Vocabulary, texts: list[str | None], k: int, seeds: list[list[int]]
            ) -> list[list[tuple[np.ndarray, float, float]]]:
     """Up to k distinct segmentations of each text: ``(ids, log-probability, inclusion probability)``, best first."""
-    words = [split_words(t) for t in texts]
-    distinct = list(dict.fromkeys(w for found in words for w in found))
-    if not distinct:
+    words, cuts = split_words(texts)
+    if not len(words):
         return [[(np.zeros(0, np.uint32), 0.0, 1.0)] for _ in texts]
-    lattice = Lattice(vocabulary, distinct)
-    searches = [Search(lattice, found, k, seed) if found else None for found, seed in zip(words, seeds, strict=True)]
+    lattice = Lattice(vocabulary, words.dictionary)
+    starts = np.split(lattice.start[words.indices.to_numpy()], cuts)
+    searches = [Search(lattice, found, k, seed) if len(found) else None for found, seed in zip(starts, seeds, strict=True)]
     for _ in range(k):
         drawing = [(s, at) for s in searches if s and len(at := s.next())]
         if not drawing:
@@ -251,9 +263,22 @@ def sample(vocabulary: Vocabulary, texts: list[str | None], k: int, seeds: list[
     return [s.result() if s else [(np.zeros(0, np.uint32), 0.0, 1.0)] for s in searches]
 
 
-def split_words(text: str | None) -> list[str]:
-    """Words of a text with the spaces before them; the first one gets a space, as the model has it."""
-    return WORD.findall(" " + text) if text else []
+def split_words(texts: list[str | None]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words of all texts with the spaces before them, and where the words of the second and later texts begin.
+
+    The first word of a text gets a space, as the model has it.
+    """
+    raw = [b" " + t.encode("utf-8", "replace") if t else b"" for t in texts]
+    begin = np.cumsum([0, *map(len, raw)])
+    data = b"".join(raw)
+    space = np.frombuffer(data, np.uint8) == ord(" ")
+    first = space.copy()
+    first[1:] &= ~space[:-1]
+    first[begin[begin < len(data)]] = True
+    edges = np.append(np.flatnonzero(first), len(data))
+    words = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return words.dictionary_encode(), np.searchsorted(edges, begin[1:-1])
 
 
 def segmentations(docs: DataFrame, key: Column, k: int, seed: int = 0, tokenizer_dir: str | None = None) -> DataFrame:
