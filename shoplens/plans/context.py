@@ -150,6 +150,11 @@ class Pipeline:
         return self.store.table("enriched", lambda: an.enrich(self.semantic_ranking(), self.review_stats(),
                                                               self.product_details()))
 
+    def annotate(self, ranked: DataFrame) -> DataFrame:
+        """A ranking's top rows with statistics, tags and labels; lower rows are dropped before the joins."""
+        k = self.settings.explain.top_k
+        top = ranked.select("request_id", "rank", "item_id", "title", "final_score").where(F.col("rank") <= k)
+        return an.annotate_top(an.enrich(top, self.review_stats(), self.product_details()), k)
+
     def annotated(self) -> DataFrame:
-        return self.store.table("annotated_top", lambda: an.annotate_top(self.enriched(),
-                                                                           self.settings.explain.top_k))
+        return self.store.table("annotated_top", lambda: self.annotate(self.semantic_ranking()))

@@ -394,6 +394,18 @@ def hybrid_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.store.write(_hybrid(p), p.ranking_name())
 
 
+def hybrid_rank_explanations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Explanation documents of the personalised ranking, one per request of a known user.
+
+    Same fields as ``explain_results``; these tell signed-in buyers about the results they are shown.
+    """
+    p = _p(spark, base_dir)
+    ranked = p.store.table(p.ranking_name(), lambda: _hybrid(p))
+    docs = p.store.write(explain.explain(p.annotate(ranked), p.requests(), p.settings), "hybrid_explanations")
+    write_json(docs, p.store.path("hybrid_explanations_json"))
+    return docs
+
+
 def hybrid_rank_cold_zero(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personalised ranking keeping every candidate; no factors means a zero score."""
     p = _p(spark, base_dir)

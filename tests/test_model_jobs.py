@@ -54,6 +54,35 @@ def test_hybrid_rank_laws(spark, base):
     assert df.select("request_id").distinct().join(known, "request_id", "left_anti").count() == 0
 
 
+def test_explanations_follow_the_personalised_ranking(spark, base):
+    docs = jobs.hybrid_rank_explanations(spark, base)
+    ranked = jobs.hybrid_rank(spark, base)
+    got = docs.select("request_id", F.explode("top_results").alias("r")).select(
+        "request_id", "r.rank", "r.item_id", "r.final_score").toPandas()
+    want = ranked.where("rank <= 10").select("request_id", "rank", "item_id", "final_score").toPandas()
+    g, w = diff_rows(got, want)
+    assert len(want) and not g and not w
+    assert docs.count() == ranked.select("request_id").distinct().count()
+
+
+def test_only_explained_rows_get_statistics_and_text(spark, base, monkeypatch):
+    p = Pipeline(spark, base)
+    products = spark.createDataFrame(
+        [(f"i{n}", "a waterproof bag", 10.0 + n, f"Bag {n}", ["Waterproof"]) for n in range(12)],
+        "item_id string, product_text string, price double, short_title string, key_features array<string>")
+    stats = spark.createDataFrame(
+        [("i3", 4.5, 200, 7, 0.5)], "item_id string, avg_rating double, review_count bigint, "
+        "total_helpful_votes bigint, verified_purchase_ratio double")
+    monkeypatch.setattr(p, "product_details", lambda: products)
+    monkeypatch.setattr(p, "review_stats", lambda: stats)
+    ranked = spark.createDataFrame([(1, n + 1, f"i{n}", f"Bag {n}", 1 - n / 20) for n in range(12)],
+                                   "request_id bigint, rank int, item_id string, title string, final_score double")
+    rows = {r.item_id: r for r in p.annotate(ranked).collect()}
+    assert set(rows) == {f"i{n}" for n in range(10)}
+    assert (rows["i3"].avg_rating, rows["i3"].review_count, rows["i3"].price) == (4.5, 200, 13.0)
+    assert (rows["i4"].avg_rating, rows["i4"].review_count, rows["i4"].display_title) == (0.0, 0, "Bag 4")
+
+
 def test_cold_zero_equals_relevance_only_without_user_factors(spark, base):
     cold = jobs.hybrid_rank_cold_zero(spark, base)
     p = Pipeline.of(spark, base)
