@@ -41,6 +41,11 @@ def drawn_texts(docs: DataFrame, known: DataFrame, rows_per_label: int) -> DataF
     labelled twice counts once, with its highest label.
     """
     ids = known.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
+    # Low hashes alone are sorted: about twice as many as are drawn, however many rows a label has.
+    held = ids.groupBy("label").agg(F.count("*").alias("held"))  # one row per label
+    share = (2 * rows_per_label + 100) / F.col("held")
+    ids = ids.join(F.broadcast(held), "label").where(
+        F.xxhash64("doc_id") / 2.0**63 <= 2 * share - 1).drop("held")
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = ids.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rows_per_label).drop("nth")
     return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "label")
