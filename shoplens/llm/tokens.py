@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -18,16 +19,26 @@ def rank_file(tokenizer_dir: str | None = None) -> str:
 
 
 def encoder(path: str) -> Callable[[str], array]:
-    """A function from text to its token ids; control strings in a text are ordinary text.
+    """A function from text to its token ids, for a rank file with the tokenizer's JSON file beside it.
 
-    The look-ahead in the pattern only matters where white space repeats and
+    Tokens that the JSON file adds to the vocabulary keep their own ids where a
+    text holds them. The look-ahead in the pattern only matters where white space repeats and
     makes splitting slow, so texts without such places use a pattern without it.
     """
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    full, plain = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as tokenizer:
+        added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+    full, plain = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
                    for name, pattern in (("full", PATTERN), ("plain", PATTERN.replace(r"|\s+(?!\S)", ""))))
     repeated = re.compile(r"[\s\x85\x1c-\x1f]{2}").search
-    return lambda text: array("I", (full if repeated(text) else plain)(text))
+
+    def encode(text: str) -> array:
+        if any(token in text for token in added):
+            return array("I", full.encode(text, allowed_special="all"))
+        return array("I", (full if repeated(text) else plain).encode_ordinary(text))
+
+    return encode

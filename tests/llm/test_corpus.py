@@ -69,7 +69,7 @@ def test_fast_token_ids_equal_the_tokenizer():
     from tokenizers import Tokenizer
     slow = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encode = tokens.encoder(tokens.rank_file())
-    for text in ["it's  two\n\n spaces ", "a  b", "x\x1c\x1cy", *filter(None, ODD)]:
+    for text in ["it's  two\n\n spaces ", "a  b", "x\x1c\x1cy", "a<|endoftext|>b", "a  <|endoftext|>  b <|endoftext|>", *filter(None, ODD)]:
         assert encode(text).tolist() == slow.encode(text, add_special_tokens=False).ids
 
 
