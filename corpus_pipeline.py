@@ -27,9 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle=4, max_bits=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each near-duplicate group: that with the smallest id, or one without an id if none has any.
+
+    Rows are numbered and stored first, so repeated and missing ids stay apart.
+    """
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    keyed = docs.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row").alias("doc_id"), "text")
+    first = near_duplicates(keyed, shingle=4, max_bits=4).where("doc_id._row = component_id._row").select("doc_id._row")
+    return docs.join(first, "_row", "left_semi").drop("_row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

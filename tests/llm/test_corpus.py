@@ -222,3 +222,12 @@ def test_pipeline_keeps_whole_documents(spark):
     assert {"doc_id", "piece", "ids", "sequence_id", "offset"} <= set(packed.columns)
     kept = packed.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("piece").alias("last")).collect()
     assert len(kept) > 700 and all(r.n == r["last"] + 1 for r in kept)
+
+
+def test_pipeline_keeps_one_row_per_group(spark):
+    import corpus_pipeline
+    one, two, three = prose(200), prose(200), prose(200)
+    rows = [(5, one), (5, one), (7, one), (None, one), (None, two), (None, two), (None, three), (9, "x")]
+    kept = corpus_pipeline.keep_one_per_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, one), (None, two), (None, three), (9, "x")], key=str)
