@@ -1,11 +1,15 @@
 """Licence notices in documents, by Dice coefficient over word bigrams.
 
-Every line, every block between blank lines and every whole text is compared as
-a unit: its words are lower-cased and freed of punctuation, and its distinct
-word bigrams are held against those of known notices. Two sets can only reach
-the wanted similarity when their sizes are close, so each unit meets only the
-notices within those bounds, and a text longer than all of them is not even
-split to its end.
+A text is one run of words, lower-cased and freed of
+punctuation, so line and paragraph ends do not matter. Its spans of about a
+notice's length are held against the notice by their distinct word bigrams.
+
+Spans are tried only where they can match. Half of a notice's bigrams, the rarer
+ones, are kept in a hash table with their places. A span that is similar enough
+must hold a certain number of them, and where they stand in the text says where
+the notice would start. Words put in or left out move that start, so spans also
+reach from one such start to the end that another one gives. Of spans that
+overlap, the one sharing most with its notice counts.
 
 All of it is built-in column functions. Null and empty texts hold no notice; a
 notice repeated in a document is counted, not listed again.
@@ -13,7 +17,10 @@ notice repeated in a document is counted, not listed again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import table
@@ -50,47 +57,73 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
 
-
-def _words(text: str, most: int | None = None) -> str:
-    """SQL for the words of a text; with ``most``, a longer text gives more than that many, but not all."""
-    return f"filter(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}]+', {-1 if most is None else most + 3}), w -> w != '')"
-
-
-def _bigrams(words: str) -> str:
-    return (f"array_distinct(transform(sequence(1, greatest(size({words}) - 1, 1)), "
-            f"i -> xxhash64(get({words}, i - 1), get({words}, i))))")
+#: Slots of the hash table of rarer bigrams.
+SLOTS = 1 << 16
+#: Notices with at least so many bigrams also match in part: spans end where the shared bigrams do. In shorter
+#: ones a single word, such as the version, tells licences apart.
+LONG = 25
+
+
+def _bigrams(text: str) -> str:
+    """SQL for the hashed word bigrams of a text, in order."""
+    return f"""transform(array(filter(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}]+'), w -> w != '')), w -> if(size(w) < 2,
+        array(), transform(sequence(1, size(w) - 1), i -> xxhash64(w[i - 1], w[i]))))[0]"""
+
+
+def _prepared(spark: SparkSession, notices: list[tuple[str, str]], similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The notices ``notice, licence, length, known``, and one row with the hash table of their rarer bigrams."""
+    read = spark.createDataFrame(notices, "licence string, text string").selectExpr("licence", f"{_bigrams('text')} grams")
+    rows = [r for r in read.distinct().collect() if r.grams]
+    usual = Counter(g for r in rows for g in r.grams)
+    known, slots = [], [[] for _ in range(SLOTS)]
+    for n, (licence, grams) in enumerate(rows):
+        own = Counter(grams)
+        need = ceil(similarity * len(own) / (2 - similarity) - 1e-9)  # that a similar span shares at least
+        count = max(len(own) - need + 1, len(own) // 2)
+        rare = set(sorted(own, key=lambda g: (own[g], usual[g], g))[:count])
+        for at, gram in enumerate(grams):
+            if gram in rare:
+                rare.remove(gram)
+                slots[gram % SLOTS].append((gram, n, at, need - len(own) + count, count))
+        known.append((n, licence, len(grams), list(own)))
+    return (spark.createDataFrame(known, "notice int, licence string, length int, known array<bigint>"),
+            spark.createDataFrame([(slots,)], "slots array<array<struct<gram: bigint, notice: int, at: int, least: int, of: int>>>"))
 
 
 def licence_notices(docs: DataFrame, notices: list[tuple[str, str]], similarity: float) -> DataFrame:
     """Licences that documents name: ``doc_id, licence, similarity, notices``.
 
-    ``similarity`` is that of the closest of the document's ``notices`` units
-    for this licence. A unit counts for its closest licence only.
+    ``similarity`` is that of the closest of the document's ``notices`` spans
+    for this licence. Where spans overlap, only one counts.
     """
-    spark = docs.sparkSession
-    known = (spark.createDataFrame(notices, "licence string, text string").selectExpr("licence", f"{_words('text')} words")
-             .selectExpr("licence", "size(words) long", f"{_bigrams('words')} grams").collect())
-    slack = (2 - similarity) / similarity
-    longest = max(r.long for r in known)
-    # Repeated bigrams count once, so only the upper size bound carries over to words, and only with room to spare.
-    most = int(longest * slack * 2)
-    templates = F.array(*(F.struct(F.lit(r.licence).alias("licence"), F.lit(len(r.grams)).alias("size"),
-                                   F.array(*map(F.lit, r.grams)).alias("grams")) for r in known))
-    parts = r"concat(split(text, '\\n'), split(text, '\\n\\s*\\n'), array(text))"
-    units = docs.select("doc_id", F.explode(F.expr(f"array_distinct({parts})")).alias("unit"))
-
-    def closest(grams: Column) -> Column:
-        near = F.filter(templates, lambda t: t["size"].between(F.size(grams) / slack, F.size(grams) * slack))
-        return F.array_max(F.transform(near, lambda t: F.struct(
-            (2 * F.size(F.array_intersect(grams, t["grams"])) / (F.size(grams) + t["size"])).alias("similarity"),
-            t["licence"].alias("licence"))))
-
-    # One expression per unit, without filters between its steps: Spark would move them down and repeat the steps.
-    grams = F.expr(f"""transform(filter(array({_words("unit", most)}), x -> size(x) between 2 and {most}),
-        x -> {_bigrams("x")})""")
-    best = F.filter(F.transform(grams, closest), lambda b: b["similarity"] >= similarity)
-    return (units.select("doc_id", F.explode(best).alias("best")).groupBy("doc_id", "best.licence")
-            .agg(F.max("best.similarity").alias("similarity"), F.count("*").alias("notices")))
+    known, slots = _prepared(docs.sparkSession, notices, similarity)
+    grams = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.expr(_bigrams("text")).alias("grams"))
+    hits = grams.withColumn("slots", F.array(slots.scalar())).withColumn("hits", F.expr(f"""transform(slots, s ->
+        flatten(filter(transform(grams, (g, i) -> transform(filter(s[int(pmod(g, {SLOTS}))], e -> e.gram = g),
+            e -> struct(e.notice, e.at, e.least, e.of, i - e.at AS start))), x -> size(x) > 0)))[0]""")).drop("slots")
+    # Notices with enough rarer bigrams in the text, with their starts; a start that hardly any of them gives is chance.
+    likely = F.expr("""filter(transform(array_distinct(hits.notice), n -> transform(array(filter(hits, h -> h.notice = n)), h ->
+        struct(n AS notice, if(size(array_distinct(h.at)) < h[0].least, array(), filter(array_distinct(h.start),
+            s -> 50 * size(filter(h.start, x -> x = s)) >= h[0].of)) AS starts))[0]), x -> size(x.starts) > 0)""")
+    tried = hits.select("doc_id", "row", "grams", F.explode(likely).alias("likely")).select(
+        "doc_id", "row", "grams", "likely.*").join(F.broadcast(known), "notice")
+    room = (2 - similarity) / similarity - 1
+    spans = F.expr(f"""flatten(transform(starts, a -> transform(filter(starts, b -> b BETWEEN a AND a + length * {room}D),
+        b -> struct(greatest(a, 0) AS low, least(b + length, size(grams)) AS high))))""")
+    inside = "slice(grams, x.low + 1, x.high - x.low)"
+    ends = f"""if(length < {LONG}, x, transform(array({inside}), g -> struct(
+        int(x.low + array_position(g, array_intersect(g, known)[0]) - 1) AS low,
+        int(x.high - array_position(reverse(g), array_intersect(reverse(g), known)[0]) + 1) AS high))[0])"""
+    compared = F.expr(f"""transform(transform(spans, x -> {ends}), x -> transform(array(array_distinct({inside})), g ->
+        transform(array(size(array_intersect(g, known))), n -> struct(n AS shared,
+            2 * n / (size(g) + size(known)) AS similarity, licence, x.low, x.high))[0])[0])""")
+    found = (tried.withColumn("spans", spans).select("doc_id", "row", F.explode(compared).alias("span"))
+             .where(F.col("span.similarity") >= similarity).groupBy("row").agg(
+                 F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_set("span"), asc=False).alias("spans")))
+    apart = F.expr("""aggregate(spans, filter(spans, x -> false), (kept, x) -> if(
+        exists(kept, k -> k.low < x.high AND x.low < k.high), kept, concat(kept, array(x))))""")
+    return (found.select("doc_id", F.explode(apart).alias("span")).groupBy("doc_id", "span.licence")
+            .agg(F.max("span.similarity").alias("similarity"), F.count("*").alias("notices")))
 
 
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:

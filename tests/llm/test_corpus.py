@@ -190,6 +190,16 @@ def test_licence_notices(spark):
     assert got == {(7, "MIT"), (8, "MIT")}
 
 
+def test_licence_notices_across_paragraphs(spark):
+    mit, apache = (next(t for n, t in licences.NOTICES if n == name and len(t) > 100) for name in ("MIT", "Apache-2.0"))
+    texts = [f"{prose(40)}\n{text}\n\n{prose(40)}" for text in (  # invented documents around real notices
+        mit.replace("The above", "\n\nThe above").replace("THE SOFTWARE IS", "\n\nTHE SOFTWARE IS"),
+        apache.replace("You may", "\n\nYou may").replace("Unless", "\n\nUnless"),
+        "Copyright 2020 Foo. Released under the MIT License. See LICENSE for details.")]
+    got = licences.licence_notices(docs_of(spark, texts), licences.NOTICES, 0.8).collect()
+    assert {(r.doc_id, r.licence, r.notices) for r in got} == {(0, "MIT", 1), (1, "Apache-2.0", 1), (2, "MIT", 1)}
+
+
 def test_sampled_segmentations(spark):
     vocabulary = segmentation.Vocabulary(segmentation.model_file())
     weight = {vocabulary.spelling[i]: (i, np.exp(vocabulary.log_weight[i])) for i in vocabulary.piece[vocabulary.piece >= 0]}
