@@ -1,6 +1,7 @@
 """Licence notices in documents, by Dice coefficient over word bigrams.
 
-A text is one run of words, lower-cased and freed of
+Notices are full licence texts, the headers that licences ask for, and usual
+short wordings. A text is one run of words, lower-cased and freed of
 punctuation, so line and paragraph ends do not matter. Its spans of about a
 notice's length are held against the notice by their distinct word bigrams.
 
@@ -19,44 +20,101 @@ from __future__ import annotations
 
 from collections import Counter
 from math import ceil
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import table
 
-#: Common notices by SPDX licence name.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+#: Full texts by SPDX licence name, one file each.
+TEXTS = {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "notices").glob("*.txt"))}
+
+#: Names that short wordings use.
+NAMES = {
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD License"],
+    "AGPL-3.0": ["GNU Affero General Public License version 3", "GNU Affero General Public License v3.0", "GNU AGPL v3",
+                 "AGPL v3", "AGPLv3"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 license"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-clause BSD license", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-clause BSD license", "New BSD License", "Modified BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero v1.0 Universal"],
+    "CDDL-1.0": ["Common Development and Distribution License version 1.0", "CDDL 1.0"],
+    "CDDL-1.1": ["Common Development and Distribution License version 1.1", "CDDL 1.1"],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License version 1"],
+    "GPL-2.0": ["GNU General Public License version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPL v2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPL v3", "GPLv3"],
+    "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License version 2"],
+    "LGPL-2.1": ["GNU Lesser General Public License version 2.1", "GNU Lesser General Public License v2.1", "GNU LGPL v2.1",
+                 "LGPL v2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License version 3", "GNU Lesser General Public License v3.0", "GNU LGPL v3",
+                 "LGPL v3", "LGPLv3"],
+    "MIT": ["MIT License", "MIT/Expat License"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License 1.1"],
+    "PSF-2.0": ["Python Software Foundation License Version 2", "PSF License Version 2"],
+    "Unlicense": ["Unlicense"],
+    "WTFPL": ["WTFPL", "Do What The Fuck You Want To Public License"],
+    "Zlib": ["zlib License", "zlib/libpng License"],
+}
+
+#: Creative Commons licences differ in these terms.
+TERMS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+         "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+         "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+for _code, _terms in TERMS.items():
+    TEXTS[f"CC-{_code}-4.0"] = TEXTS["CC-BY-4.0"].replace("Attribution 4.0", f"{_terms} 4.0")
+    for _version, _kind in (("4.0", "International"), ("3.0", "Unported"), ("2.0", "Generic")):
+        NAMES[f"CC-{_code}-{_version}"] = [f"CC {_code} {_version}", f"Creative Commons {_terms} {_version}",
+                                           f"a Creative Commons {_terms} {_version} {_kind} License"]
+
+
+def _gnu(name: str, version: str, subject: str = "This program") -> str:
+    return (f"{subject} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public "
+            f"License as published by the Free Software Foundation, either version {version} of the License, or (at your "
+            "option) any later version.")
+
+
+#: Headers that licences ask for.
+HEADERS = [
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
      "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
      "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
      'on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for '
      "the specific language governing permissions and limitations under the License."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-     'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
-     "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
-     "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
-     "copyright notice and this permission notice shall be included in all copies or substantial portions of the "
-     'Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
-     "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT "
-     "SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION "
-     "OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
-     "DEALINGS IN THE SOFTWARE."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-     "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
-     "any later version."),
+    *((licence, _gnu(name, version, subject)) for licence, name, version in (
+        ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"),
+        ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"))
+      for subject in ("This program", "This library")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
      "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
      "granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+     "2.0 which is available at https://www.eclipse.org/legal/epl-2.0"),
+    ("EPL-1.0", "All rights reserved. This program and the accompanying materials are made available under the terms of the "
+     "Eclipse Public License v1.0 which accompanies this distribution, and is available at "
+     "http://www.eclipse.org/legal/epl-v10.html"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at "
+     "http://www.boost.org/LICENSE_1_0.txt)"),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1. This license is copied below, and "
+     "is also available with a FAQ at: https://scripts.sil.org/OFL"),
 ]
 
+#: Known notices: ``(licence, text)``.
+NOTICES = [*TEXTS.items(), *HEADERS,
+           *((licence, f"{start} {name}") for licence, names in NAMES.items() for name in names
+             for start in (("under",) if name.startswith("a ") else ("under", "under the", "License:"))),
+           *((licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES)]
+
 #: Slots of the hash table of rarer bigrams.
 SLOTS = 1 << 16
 #: Notices with at least so many bigrams also match in part: spans end where the shared bigrams do. In shorter

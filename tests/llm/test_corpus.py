@@ -200,6 +200,20 @@ def test_licence_notices_across_paragraphs(spark):
     assert {(r.doc_id, r.licence, r.notices) for r in got} == {(0, "MIT", 1), (1, "Apache-2.0", 1), (2, "MIT", 1)}
 
 
+def test_licence_notices_in_their_usual_layout(spark):
+    full, headers = licences.TEXTS, dict(licences.HEADERS)
+    apache = headers["Apache-2.0"].replace("You may", "\n\nYou may").replace("Unless", "\n\nUnless").replace("See the", "\nSee the")
+    cases = [  # invented documents around real notices
+        ("MIT", full["MIT"]), ("Apache-2.0", apache), ("MIT", "Copyright 2020 Foo. Released under the MIT License. See LICENSE for details."),
+        ("MIT", "Licensed under the MIT License."), ("GPL-2.0", "It is under the GNU General Public License, version 2."),
+        ("BSD-3-Clause", full["BSD-3-Clause"].replace("University", "Foo Company")), ("MIT", full["MIT"][:-300]), ("ISC", headers["ISC"]),
+        ("CC-BY-SA-4.0", "This text is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        *((name, text) for name, text in full.items() if "CC-BY-" not in name)]
+    texts = [f"{prose(40)}\n{text}\n\n{prose(40)}" for _, text in cases]
+    got = licences.licence_notices(docs_of(spark, texts), licences.NOTICES, 0.8).collect()
+    assert {(r.doc_id, r.licence, r.notices) for r in got} == {(i, name, 1) for i, (name, _) in enumerate(cases)}
+
+
 def test_sampled_segmentations(spark):
     vocabulary = segmentation.Vocabulary(segmentation.model_file())
     weight = {vocabulary.spelling[i]: (i, np.exp(vocabulary.log_weight[i])) for i in vocabulary.piece[vocabulary.piece >= 0]}
