@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.workspace import root_dir, table_path
+from shoplens.workspace import _hadoop_path, root_dir, table_path
+
+#: Rows handed to Python at once. Whole texts make rows large, and Spark and Python both hold a batch.
+BATCH_ROWS = 512
+#: Most rows of a table that is broadcast to rank pieces, about 50 MB in memory.
+BROADCAST_ROWS = 1_000_000
+#: Folders written inside ``temporary_tables``, innermost last.
+_WRITTEN: list[list[str]] = []
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -16,15 +25,64 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python at most ``BATCH_ROWS`` rows at once in jobs that run inside this block."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(usual), BATCH_ROWS) if int(usual) > 0 else BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the cluster's shared folder and return it read back.
 
     This cuts the lineage: a lost executor costs a re-read, not a re-run. Each
     call writes to a folder of its own.
     """
-    path = f"{root_dir(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = f"{root_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    with small_batches(spark):
+        df.write.parquet(path)
+    if _WRITTEN:
+        _WRITTEN[-1].append(path)
+    return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete every table that ``stored`` writes inside this block when the block ends.
+
+    Gives the list of their folders, latest last; one taken off the list stays.
+    """
+    _WRITTEN.append([])
+    try:
+        yield _WRITTEN[-1]
+    finally:
+        for path in _WRITTEN.pop():
+            fs, folder = _hadoop_path(spark, path)
+            fs.delete(folder, True)
+
+
+def ranked_by_length(pieces: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Add ``rank``, a piece's place from 0 among those of its length, and count the pieces of each length.
+
+    ``pieces`` is a stored table whose tasks counted their own pieces of each
+    length: ``part`` is the task, ``nth`` the count. So only the counts are
+    sorted, and pieces stay where they are while the counts are few enough to
+    send to every task.
+    """
+    held = pieces.groupBy("part", "length").agg(F.count("*").alias("held"))
+    lengths = held.groupBy("length").agg(F.sum("held").alias("held"), F.count("*").alias("parts")).collect()
+    order = Window.partitionBy("length").orderBy("part")
+    before = held.select("part", "length", (F.sum("held").over(order) - F.col("held")).alias("before"))
+    if sum(r.parts for r in lengths) <= BROADCAST_ROWS:
+        before = F.broadcast(before)
+    ranked = pieces.join(before, ["part", "length"]).withColumn("rank", F.col("nth") + F.col("before"))
+    return ranked.drop("part", "nth", "before"), {int(r.length): int(r.held) for r in lengths}
 
 
 def fold(doc_id: Column, folds: int) -> Column:

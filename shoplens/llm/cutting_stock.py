@@ -30,10 +30,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import stored, table
+from .common import ranked_by_length, stored, table
 from .tokens import encoder, rank_file
 
 #: Classes of lengths in the linear program.
@@ -197,11 +197,10 @@ def pack_by_patterns(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Takes what ``numbered_pieces`` returns. Pieces that the plan leaves over may be cut once more.
     """
-    pieces = stored(pieces, "numbered-pieces")
-    held = pieces.groupBy("part", "length").agg(F.count("*").alias("held"))  # at most ``capacity`` rows a task
+    pieces, held = ranked_by_length(stored(pieces, "numbered-pieces"))
     counts = np.zeros(capacity + 1, np.int64)
-    for r in held.groupBy("length").agg(F.sum("held").alias("held")).collect():
-        counts[r.length] = r.held
+    for length, n in held.items():
+        counts[length] = n
     plan, left = plan_sequences(counts)
     runs: dict[int, list[tuple[int, int]]] = {}  # by length: address of the rank at which each run of places starts
     used, address = Counter(), 0
@@ -231,9 +230,7 @@ def pack_by_patterns(pieces: DataFrame, capacity: int) -> DataFrame:
             out[at] = begin + (ranks[at] - first) * np.where(ranks[at] < whole, capacity, n)
         return pd.Series(out)
 
-    before = held.select("part", "length", (F.sum("held").over(
-        Window.partitionBy("length").orderBy("part")) - F.col("held")).alias("before"))
-    placed = pieces.join(before, ["part", "length"]).withColumn("address", place("length", F.col("nth") + F.col("before")))
+    placed = pieces.withColumn("address", place("length", "rank"))
     ends = F.array(*(F.lit(x).cast("bigint") for x in sorted(tail)))
     cuts = F.array_sort(F.filter(F.concat(F.array("address", F.expr(f"address - address % {capacity} + {capacity}")), ends),
                                  lambda x: (x >= F.col("address")) & (x < F.col("address") + F.col("length"))))

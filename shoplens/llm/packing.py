@@ -7,7 +7,8 @@ is solved by multiplicative weights: lengths that lag behind gain weight, and a
 knapsack dynamic program finds the configuration of greatest weight. The
 solution is rounded down, and what it leaves is filled in by best fit, again
 over the histogram. Pieces are then dealt to the planned places by their rank
-among pieces of their length, which Spark computes in parallel.
+among pieces of their length. They are counted where they are made, so the texts
+neither move nor are sorted.
 
 Null and empty texts are one end-of-text token. Repeated rows are packed as
 often as they occur.
@@ -16,33 +17,34 @@ often as they occur.
 from __future__ import annotations
 
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import stored, table
+from .common import ranked_by_length, stored, table
 from .tokens import encoder, rank_file
 
 #: Token id that ends every document.
 END_OF_TEXT = 0
-#: Pieces ranked together; the number of groups grows with the table.
-RANK_GROUP = 50_000
 
 
 def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of every text, cut into pieces of at most ``capacity``.
 
-    ``doc_id, piece, start, length, ids``: ``ids`` are little-endian unsigned
-    32-bit token ids, the last one ending the document. Of a document that
-    needs several pieces, the first may be the shorter one.
+    ``doc_id, piece, start, length, ids, part, nth``: ``ids`` are little-endian
+    unsigned 32-bit token ids, the last one ending the document. Of a document
+    that needs several pieces, the first may be the shorter one. ``nth`` counts
+    the pieces of the same length within the task ``part``.
     """
-    path = rank_file(tokenizer_dir)
+    path, columns = rank_file(tokenizer_dir), ["doc_id", "piece", "start", "length", "ids", "part", "nth"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(path)
+        encode, part, seen = encoder(path), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
@@ -51,17 +53,18 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str | None = Non
                 raw, start, piece = ids.tobytes(), 0, 0
                 while start < len(ids):
                     length = (len(ids) - 1) % capacity + 1 if start == 0 else capacity
-                    rows.append((doc_id, piece, start, length, raw[4 * start:4 * (start + length)]))
+                    rows.append((doc_id, piece, start, length, raw[4 * start:4 * (start + length)], part, seen[length]))
+                    seen[length] += 1
                     start, piece = start + length, piece + 1
                 size += len(raw)
                 if size > 1 << 23:
-                    yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                    yield pd.DataFrame(rows, columns=columns)
                     rows, size = [], 0
             if rows:
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                yield pd.DataFrame(rows, columns=columns)
 
     return docs.select("doc_id", "text").mapInPandas(
-        cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+        cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary, part int, nth bigint")
 
 
 def heaviest(weights: np.ndarray, capacity: int) -> np.ndarray:
@@ -139,21 +142,12 @@ def _places(plan: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every piece its ``sequence_id`` and ``offset``; other columns are kept.
 
-    Needs ``doc_id, piece, length``, with lengths from 1 to ``capacity``.
+    Takes what ``token_pieces`` returns, with lengths from 1 to ``capacity``.
     """
-    spark = pieces.sparkSession
-    pieces = stored(pieces, "pieces")
-    counts = {int(r["length"]): r["count"] for r in pieces.groupBy("length").count().collect()}
+    pieces, counts = ranked_by_length(stored(pieces, "pieces"))
     places = _places(configurations(counts, capacity))
-    shared = spark.sparkContext.broadcast(
+    shared = pieces.sparkSession.sparkContext.broadcast(
         {int(k): tuple(g[c].to_numpy() for c in ("first", "sequence", "offset")) for k, g in places.groupby("length")})
-    groups = sum(counts.values()) // RANK_GROUP + 1
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
-    held = pieces.groupBy("length", group.alias("_group")).agg(F.count("*").alias("_held"))
-    before = held.select("length", "_group", (F.sum("_held").over(
-        Window.partitionBy("length").orderBy("_group")) - F.col("_held")).alias("_before"))
-    nth = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "piece")) - 1
-    ranked = pieces.withColumn("_group", group).withColumn("_nth", nth).join(before, ["length", "_group"])
 
     @F.pandas_udf("sequence_id bigint, offset bigint")
     def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
@@ -167,8 +161,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             out[at, 1] = offset[run]
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    placed = ranked.withColumn("_place", place("length", F.col("_nth") + F.col("_before")))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    placed = pieces.withColumn("_place", place("length", "rank")).drop("rank")
+    return placed.select("*", "_place.sequence_id", "_place.offset").drop("_place")
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

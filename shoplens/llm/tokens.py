@@ -23,20 +23,25 @@ def encoder(path: str) -> Callable[[str], array]:
 
     Tokens that the JSON file adds to the vocabulary keep their own ids where a
     text holds them. The look-ahead in the pattern only matters where white space repeats and
-    makes splitting slow, so texts without such places use a pattern without it.
+    makes splitting slow, so texts without such places use a pattern without it. Very long runs of
+    white space would exhaust its stack; texts with one go through the tokenizer's own library, which is slower.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as tokenizer:
+    whole = os.path.splitext(path)[0] + ".json"
+    with open(whole, encoding="utf-8") as tokenizer:
         added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
     ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
     full, plain = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
                    for name, pattern in (("full", PATTERN), ("plain", PATTERN.replace(r"|\s+(?!\S)", ""))))
-    repeated = re.compile(r"[\s\x85\x1c-\x1f]{2}").search
+    repeated, endless = re.compile(r"[\s\x85\x1c-\x1f]{2}").search, re.compile(r"\s{10000}").search
 
     def encode(text: str) -> array:
+        if endless(text):
+            return array("I", Tokenizer.from_file(whole).encode(text, add_special_tokens=False).ids)
         if any(token in text for token in added):
             return array("I", full.encode(text, allowed_special="all"))
         return array("I", (full if repeated(text) else plain).encode_ordinary(text))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import drawn_texts, fit_logistic, fold, table
+from .common import drawn_texts, fit_logistic, fold, small_batches, table
 
 #: Characters hashed at once, so a very long text needs bounded memory.
 CHUNK = 1 << 20
@@ -76,24 +76,26 @@ def fit(sample: DataFrame, params: ToxicityParams = ToxicityParams()) -> NgramMo
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: _distinct(list(ngram_ids(t, n, bits))), na_action=None)
 
-    got = sample.select(features("text").alias("f"), "label").toArrow()
+    with small_batches(sample.sparkSession):
+        got = sample.select(features("text").alias("f"), "label").toArrow()
     y = got["label"].to_numpy().astype(float)
     lists = got["f"].combine_chunks()
     weights = np.zeros(1 << bits, np.float32)
     if len(y) == 0 or y.min() == y.max():
         share = float(y.mean()) if len(y) else 0.0
         return NgramModel(n, bits, weights, float(np.log((share + 1e-9) / (1 - share + 1e-9))))
-    cols = lists.flatten().to_numpy()
-    rows = np.repeat(np.arange(len(y)), lists.value_lengths().to_numpy())
-    a = params.smoothing
-    toxic = np.bincount(cols, weights=y[rows], minlength=1 << bits)
-    clean = np.bincount(cols, minlength=1 << bits) - toxic
+    cols, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    a, ends = params.smoothing, np.concatenate([[0], sizes.cumsum()])
+    toxic, clean = np.zeros(1 << bits), np.zeros(1 << bits)
+    for i, label in enumerate(y):  # a text holds each of its n-grams once
+        (toxic if label else clean)[cols[ends[i]:ends[i + 1]]] += 1
     ratio = np.log((toxic + a) / (y.sum() + 2 * a)) - np.log((clean + a) / (len(y) - y.sum() + 2 * a))
     kept = np.flatnonzero((toxic + clean >= params.min_docs) & (np.abs(ratio) >= params.min_ratio))
-    place = np.full(1 << bits, -1)
+    place = np.full(1 << bits, -1, np.int32)
     place[kept] = np.arange(len(kept))
     use = place[cols] >= 0
-    w, bias = fit_logistic(rows[use], place[cols[use]], ratio[cols[use]], y, len(kept), params.l2)
+    rows = np.repeat(np.arange(len(y), dtype=np.int32), sizes)[use]
+    w, bias = fit_logistic(rows, place[cols[use]], ratio[cols[use]], y, len(kept), params.l2)
     weights[kept] = w * ratio[kept]
     return NgramModel(n, bits, weights, bias)
 
