@@ -8,7 +8,7 @@ cuts the rest into training sequences.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import stored, table
+from shoplens.llm.common import stored, table, temporary_tables
 from shoplens.llm.language import UNDETERMINED, fitted_identifier
 from shoplens.llm.packing import pack, token_pieces
 from shoplens.llm.simhash import near_duplicates
@@ -51,8 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a dataset folder; each result is stored and read back."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all stages to the documents of a dataset folder; each result is stored and read back.
+
+    Tables that only one stage needs are deleted when the next result is stored.
+    """
+    docs, before = table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with temporary_tables(spark) as written:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            result = written.pop()
+            written += before
+        before = [result]
     return docs
