@@ -8,12 +8,14 @@ notice's length are held against the notice by their distinct word bigrams.
 Spans are tried only where they can match. Half of a notice's bigrams, the rarer
 ones, are kept in a hash table with their places. A span that is similar enough
 must hold a certain number of them, and where they stand in the text says where
-the notice would start. Words put in or left out move that start, so spans also
-reach from one such start to the end that another one gives. Of spans that
-overlap, the one sharing most with its notice counts.
+the notice would start. Words put in or left out move that start, so starts count
+together as far as a similar span can spread them, and spans also reach from one
+such start to the end that another one gives. Of spans that overlap, the one
+sharing most with its notice counts.
 
 All of it is built-in column functions. Null and empty texts hold no notice; a
-notice repeated in a document is counted, not listed again.
+notice repeated in a document is counted, not listed again. A very long text is
+scanned whole, as one row whose bigrams take 8 bytes a word.
 """
 
 from __future__ import annotations
@@ -142,10 +144,10 @@ def _prepared(spark: SparkSession, notices: list[tuple[str, str]], similarity: f
         for at, gram in enumerate(grams):
             if gram in rare:
                 rare.remove(gram)
-                slots[gram % SLOTS].append((gram, n, at, need - len(own) + count, count))
+                slots[gram % SLOTS].append((gram, n, at, need - len(own) + count, len(grams)))
         known.append((n, licence, len(grams), list(own)))
     return (spark.createDataFrame(known, "notice int, licence string, length int, known array<bigint>"),
-            spark.createDataFrame([(slots,)], "slots array<array<struct<gram: bigint, notice: int, at: int, least: int, of: int>>>"))
+            spark.createDataFrame([(slots,)], "slots array<array<struct<gram: bigint, notice: int, at: int, least: int, length: int>>>"))
 
 
 def licence_notices(docs: DataFrame, notices: list[tuple[str, str]], similarity: float) -> DataFrame:
@@ -158,16 +160,20 @@ def licence_notices(docs: DataFrame, notices: list[tuple[str, str]], similarity:
     grams = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.expr(_bigrams("text")).alias("grams"))
     hits = grams.withColumn("slots", F.array(slots.scalar())).withColumn("hits", F.expr(f"""transform(slots, s ->
         flatten(filter(transform(grams, (g, i) -> transform(filter(s[int(pmod(g, {SLOTS}))], e -> e.gram = g),
-            e -> struct(e.notice, e.at, e.least, e.of, i - e.at AS start))), x -> size(x) > 0)))[0]""")).drop("slots")
-    # Notices with enough rarer bigrams in the text, with their starts; a start that hardly any of them gives is chance.
-    likely = F.expr("""filter(transform(array_distinct(hits.notice), n -> transform(array(filter(hits, h -> h.notice = n)), h ->
-        struct(n AS notice, if(size(array_distinct(h.at)) < h[0].least, array(), filter(array_distinct(h.start),
-            s -> 50 * size(filter(h.start, x -> x = s)) >= h[0].of)) AS starts))[0]), x -> size(x.starts) > 0)""")
+            e -> struct(e.notice, e.at, e.least, e.length, i - e.at AS start))), x -> size(x) > 0)))[0]""")).drop("slots")
+    room = (2 - similarity) / similarity - 1  # words put in, as a share of the notice
+    # Starts in steps of a fiftieth of the notice; a step is tried if enough rarer bigrams start within reach of it.
+    step = "greatest(h[0].length div 50, 1)"
+    likely = F.expr(f"""filter(transform(array_distinct(hits.notice), n -> transform(array(filter(hits, h -> h.notice = n)), h ->
+        struct(n AS notice, if(size(array_distinct(h.at)) < h[0].least, array(), transform(filter(
+            array_distinct(transform(h.start, x -> floor(x / {step}))), k -> size(array_distinct(filter(h, x ->
+                abs(floor(x.start / {step}) - k) <= ceil(h[0].length * {room}D / {step})).at)) >= h[0].least),
+            k -> transform(array(filter(h.start, x -> floor(x / {step}) = k)), x ->
+                struct(array_min(x) AS first, array_max(x) AS last))[0])) AS starts))[0]), x -> size(x.starts) > 0)""")
     tried = hits.select("doc_id", "row", "grams", F.explode(likely).alias("likely")).select(
         "doc_id", "row", "grams", "likely.*").join(F.broadcast(known), "notice")
-    room = (2 - similarity) / similarity - 1
-    spans = F.expr(f"""flatten(transform(starts, a -> transform(filter(starts, b -> b BETWEEN a AND a + length * {room}D),
-        b -> struct(greatest(a, 0) AS low, least(b + length, size(grams)) AS high))))""")
+    spans = F.expr(f"""flatten(transform(starts, a -> transform(filter(starts, b -> b.first BETWEEN a.first AND a.first + length * {room}D),
+        b -> struct(greatest(a.first, 0) AS low, least(b.last + length, size(grams)) AS high))))""")
     inside = "slice(grams, x.low + 1, x.high - x.low)"
     ends = f"""if(length < {LONG}, x, transform(array({inside}), g -> struct(
         int(x.low + array_position(g, array_intersect(g, known)[0]) - 1) AS low,

@@ -214,6 +214,45 @@ def test_licence_notices_in_their_usual_layout(spark):
     assert {(r.doc_id, r.licence, r.notices) for r in got} == {(i, name, 1) for i, (name, _) in enumerate(cases)}
 
 
+def test_licence_texts_with_numbered_lines(spark):
+    # Invented documents: whole licences with a number before every 14 words. The Creative Commons texts differ in too few words.
+    named = {name: text for name, text in licences.TEXTS.items() if "CC-BY-" not in name and len(text) > 2000}
+    texts = []
+    for text in named.values():
+        words = text.split()
+        lines = (f"{i // 14 + 1} {' '.join(words[i:i + 14])}" for i in range(0, len(words), 14))
+        texts.append(prose(40) + "\n" + "\n".join(lines) + "\n" + prose(40))
+    got = licences.licence_notices(docs_of(spark, texts), licences.NOTICES, 0.8).collect()
+    assert {name for i, name in enumerate(named) if not any(r.doc_id == i and r.licence == name for r in got)} == set()
+
+
+def test_licence_scan_equals_brute_force(spark):
+    # Made-up notices of six to thirty words, with words put in, left out or replaced.
+    import re
+    notices = [(f"n{i}", " ".join(f"{RNG.choice(WORDS)}{RNG.randrange(4)}" for _ in range(n))) for i, n in enumerate((6, 9, 14, 20, 30))]
+
+    def grams(words):
+        return set(zip(words, words[1:], strict=False))
+
+    texts = []
+    for _ in range(60):
+        words = RNG.choice(notices)[1].split()
+        for _ in range(RNG.randrange(4)):
+            at = RNG.randrange(len(words))
+            words[at:at + RNG.randrange(2)] = [RNG.choice(WORDS)] * RNG.randrange(2)
+        texts.append(f"{prose(12)} {' '.join(words)} {prose(12)}")
+    got = {(r.doc_id, r.licence) for r in licences.licence_notices(docs_of(spark, texts), notices, 0.8).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"\w+", text.lower())
+        for name, notice in notices:
+            own = grams(notice.split())
+            best = max(2 * len(own & (g := grams(words[a:b]))) / (len(own) + len(g)) for a in range(len(words)) for b in range(a + 2, len(words) + 1))
+            if (i, name) in got:
+                assert best >= 0.8
+            elif len(own) >= licences.LONG or best == 1:
+                assert best < 0.8
+
+
 def test_sampled_segmentations(spark):
     vocabulary = segmentation.Vocabulary(segmentation.model_file())
     weight = {vocabulary.spelling[i]: (i, np.exp(vocabulary.log_weight[i])) for i in vocabulary.piece[vocabulary.piece >= 0]}
