@@ -1,4 +1,4 @@
-"""Exact and approximate vector search as distributed blocked matrix products.
+"""Exact vector search as a distributed blocked matrix product.
 
 Exact search scores every query against every indexed item, which is a
 product of a (queries x dims) and a (dims x items) matrix. It is planned the
@@ -10,10 +10,8 @@ NumPy. Group size is bounded by the block and chunk row limits, not by the
 data size. Each group keeps only its per-query top ``k`` (ties resolved in
 the group), so only ``k`` rows per query and chunk are shuffled to the final
 per-request top-``k`` window, which Spark plans with a partial
-``WindowGroupLimit``.
-
-Approximate search clusters the index with k-means, probes the clusters
-nearest each query, and scores exactly inside them (an inverted-file index).
+``WindowGroupLimit``. ``operators.cells`` has approximate search for catalogues
+too large for this.
 """
 
 from __future__ import annotations
@@ -160,7 +158,9 @@ def blocked_scores(queries: DataFrame, items: DataFrame, *, k: int | None, metri
     spark = queries.sparkSession
     if n_blocks is None or n_chunks is None:
         par = spark.sparkContext.defaultParallelism
-        n_blocks, n_chunks = plan_blocks(queries.count(), items.count(), par)
+        # Groups that return all their pairs must be far smaller than those that keep the best.
+        rows = {} if k else {"max_block_rows": 512, "max_chunk_rows": 2048}
+        n_blocks, n_chunks = plan_blocks(queries.count(), items.count(), par, **rows)
     q = (queries.select(F.col(q_id), F.col(q_vec))
          .withColumn("blk", F.pmod(F.xxhash64(q_id), F.lit(n_blocks)).cast("int"))
          .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)))))
@@ -211,81 +211,3 @@ def top_dot_products(users: DataFrame, items: DataFrame, k: int, **plan) -> Data
     top = rank_top_k(partial, k, "user_idx", "item_idx")
     return top.select("user_idx", F.col("rank").cast("int").alias("rank"), "item_idx",
                       F.col("score").cast("float").alias("als_score"))
-
-
-# --- approximate search (inverted-file index) -------------------------------
-
-def train_ivf(index: DataFrame, n_lists: int | None = None, seed: int = 7,
-              max_iter: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Inverted-file index: k-means cells over the unit vectors, trained with Spark ML.
-
-    Returns ``cells`` (``item_id, title, embedding, cell``) and ``centres``
-    (``cell, centre, cell_size``). Euclidean distance between unit vectors
-    orders like cosine, so the cells group similar items. The number of
-    cells defaults to about the square root of the index size; the centre
-    table is that small, the only data taken through the driver.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    n_items = index.count()
-    n_lists = n_lists or max(1, int(round(math.sqrt(max(n_items, 1)))))
-    vec_items = index.select("item_id", "title", array_to_vector("embedding").alias("features"), "embedding")
-    km = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cell").fit(vec_items)
-    cells = km.transform(vec_items).select("item_id", "title", "embedding", F.col("cell").cast("int"))
-    spark = index.sparkSession
-    centres = spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(km.clusterCenters())], "cell int, centre array<double>")
-    sizes = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("cell_size"))
-    return cells, centres.join(sizes, "cell", "inner")
-
-
-def ivf_probe(searchable: DataFrame, cells: DataFrame, centres: DataFrame, k: int = 10,
-              n_probe: int | None = None, min_candidates: int | None = None,
-              max_block_rows: int = 4096, max_cell_rows: int = 65536) -> DataFrame:
-    """Approximate top-``k``: score each query exactly inside its nearest cells.
-
-    A query probes its ``n_probe`` nearest cells, and more in order of
-    closeness until the probed cells hold at least ``min_candidates`` items,
-    so every request gets ``min(k, index size)`` rows. Scores are exact
-    cosines; ties go to the lower ``item_id``.
-    """
-    n_lists = centres.count()
-    n_queries = searchable.count()
-    n_probe = n_probe or max(1, int(math.ceil(n_lists / 8)))
-    min_candidates = min_candidates or 4 * k
-    q = searchable.select("request_id", "query_vec")
-    near_blocks, near_chunks = plan_blocks(n_queries, n_lists, searchable.sparkSession.sparkContext.defaultParallelism)
-    near = blocked_scores(q, centres.select("cell", "centre"), k=None, q_id="request_id", q_vec="query_vec",
-                          i_id="cell", i_vec="centre", n_blocks=near_blocks, n_chunks=near_chunks)
-    # The centre table has one row per cell (about the square root of the index size).
-    near = near.join(F.broadcast(centres.select("cell", "cell_size")), "cell")
-    w = Window.partitionBy("request_id").orderBy(F.col("score_key").desc(), F.col("cell"))
-    near = (near.withColumn("pos", F.row_number().over(w))
-            .withColumn("before", F.coalesce(F.sum("cell_size").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                                             F.lit(0))))
-    probes = near.filter((F.col("pos") <= n_probe) | (F.col("before") < min_candidates)).select("request_id", "cell")
-    # A popular cell is split over query blocks, so no group holds all queries
-    # probing it, and a large cell is split into hashed sub-chunks of at most
-    # ``max_cell_rows`` items, each probed by every query that probes the cell.
-    n_blocks = max(1, math.ceil(n_queries / max_block_rows))
-    subs = F.broadcast(centres.select(
-        "cell", F.greatest(F.lit(1), F.ceil(F.col("cell_size") / F.lit(max_cell_rows))).cast("int").alias("n_sub")))
-    q_keyed = (probes.join(subs, "cell").join(q, "request_id")
-               .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1)))
-               .withColumn("blk", F.pmod(F.xxhash64("request_id"), F.lit(n_blocks)).cast("int")))
-    i_keyed = (cells.join(subs, "cell")
-               .withColumn("sub", F.pmod(F.xxhash64("item_id"), F.col("n_sub")).cast("int"))
-               .withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    scored = grouped_scores(q_keyed, i_keyed, ["cell", "sub", "blk"], k=k, metric="cosine", q_id="request_id",
-                            q_vec="query_vec", i_id="item_id", i_vec="embedding", i_extra=("title",))
-    top = rank_top_k(scored, k, "request_id", "item_id")
-    return top.select("request_id", F.col("rank").cast("int").alias("rank"), "item_id", "title",
-                      F.col("score").alias("semantic_score"))
-
-
-def ivf_search(searchable: DataFrame, index: DataFrame, k: int = 10, n_lists: int | None = None,
-               n_probe: int | None = None, seed: int = 7, min_candidates: int | None = None) -> DataFrame:
-    """Train the inverted-file index and probe it in one go (see ``train_ivf``, ``ivf_probe``)."""
-    cells, centres = train_ivf(index, n_lists, seed)
-    return ivf_probe(searchable, cells, centres, k, n_probe, min_candidates)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULTS, Settings
 from ..operators import annotate as an
-from ..operators import catalog, collaborative, index, ranking, requests, reviews, search
+from ..functions.vectors import vector_problem
+from ..operators import catalog, cells, collaborative, index, ranking, requests, reviews, search
 from ..sources.tables import load_table
 from ..workspace import Store, _hadoop_path, path_exists
 
@@ -76,13 +77,22 @@ class Pipeline:
         k = self.settings.search.candidates
         return self.store.table("candidates", lambda: search.semantic_search(self.searchable(), self.index(), k))
 
-    def ivf(self) -> tuple[DataFrame, DataFrame]:
-        """Stored inverted-file index (cells and centres), trained once per index."""
-        if not (self.store.has("ivf_cells") and self.store.has("ivf_centres")):
-            cells, centres = search.train_ivf(self.index())
-            self.store.write(cells, "ivf_cells")
-            self.store.write(centres, "ivf_centres")
-        return self.store.read("ivf_cells"), self.store.read("ivf_centres")
+    def item_cells(self) -> tuple[DataFrame, DataFrame]:
+        """Two-level index of the catalogue, for approximate search."""
+        return self._cells("item", lambda: self.index())
+
+    def listing_cells(self) -> tuple[DataFrame, DataFrame]:
+        """Two-level index of the marketplace listings, repeated exports counted once."""
+        dims = self.settings.search.dims
+        return self._cells("listing", lambda: self.source("listing_vectors").dropDuplicates(["listing_id"])
+                           .where(vector_problem("embedding", dims).isNull()))
+
+    def _cells(self, kind: str, vectors) -> tuple[DataFrame, DataFrame]:
+        names = f"{kind}_leaves", f"{kind}_cells"
+        if not all(map(self.store.has, names)):
+            for df, name in zip(cells.build_cells(vectors(), f"{kind}_id"), names, strict=True):
+                self.store.write(df, name)
+        return self.store.read(names[0]), self.store.read(names[1])
 
     def semantic_ranking(self) -> DataFrame:
         return ranking.semantic_only_ranking(self.candidates(), self.settings.blend)

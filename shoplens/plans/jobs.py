@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import annotate as an
-from ..operators import catalog, collaborative, demand, explain, index, ranking, requests, reviews, rewrite, search
+from ..operators import (catalog, cells, collaborative, demand, explain, fold_in, index, ranking, related, requests, reviews,
+                         rewrite, search, tuning)
 from ..sources.files import write_csv, write_json
 from .context import Pipeline
 
@@ -172,10 +173,17 @@ def retrieve_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_semantic_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate top-10 items per searchable request from an inverted-file index."""
+    """Approximate top-10 items per searchable request from the two-level index."""
     p = _p(spark, base_dir)
-    cells, centres = p.ivf()
-    return search.ivf_probe(p.searchable(), cells, centres, p.settings.search.top_k)
+    found = cells.search_cells(p.searchable(), *p.item_cells(), p.settings.search.top_k).withColumnRenamed("id", "item_id")
+    return found.join(p.index().select("item_id", "title"), "item_id").select(
+        "request_id", "rank", "item_id", "title", "semantic_score")
+
+
+def approx_semantic_search_large(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate top-10 marketplace listings per searchable request, comparing only a small share of them."""
+    p = _p(spark, base_dir)
+    return cells.search_cells(p.searchable(), *p.listing_cells(), p.settings.search.top_k).withColumnRenamed("id", "listing_id")
 
 
 def candidate_score_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -349,6 +357,38 @@ def train_and_recommend(spark: SparkSession, base_dir: str, n_users: int = 500,
     return p.store.write(out, "recommendations")
 
 
+def fold_in_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Factors of rated users whom the saved model does not know, stored beside it; the model stays as it is."""
+    p = _p(spark, base_dir)
+    model, als = p.model(), p.settings.als
+    found = fold_in.fold_in(p.ratings(), model.userFactors, model.itemFactors, als.rank, als.reg)
+    return p.store.write(found.join(p.user_lookup(), "user_idx").select("user_id", "user_idx", "n_ratings", "features"),
+                         "folded_in_users")
+
+
+def also_reviewed_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten related items per reviewed item, by the reviewers they share; for visitors without any history."""
+    return related.also_reviewed(_p(spark, base_dir).interactions())
+
+
+def tune_factor_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out error of nine settings; a model of the best one, trained on all ratings, is saved beside the current one."""
+    p = _p(spark, base_dir)
+    table, best = tuning.tune_factors(p.split(), p.settings.als, (5, 10, 20), (0.03, 0.1, 0.3),
+                                      lambda setting: p.model() if setting == p.settings.als else None)
+    collaborative.save_model(collaborative.train_als(p.ratings(), best), p.store.path("als_model_tuned"))
+    return p.store.write(table.coalesce(1), "factor_tuning")
+
+
+def tune_blend_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eleven weights of relevance against taste, judged by held-out products the searcher rated 4 or more."""
+    p = _p(spark, base_dir)
+    a = p.settings.als
+    rated = collaborative.split_ratings(p.interactions(), a.train_weight, a.split_seed)
+    liked = rated.where("split = 'test' and rating >= 4").select("user_id", "item_id")
+    return tuning.tune_blend(p.store.table(p.ranking_name(), lambda: _hybrid(p)), liked, p.settings.blend.alpha)
+
+
 def resolve_request_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Searchable requests from users the model knows."""
     p = _p(spark, base_dir)

@@ -265,6 +265,14 @@ QUERIES: dict[str, str] = {
   FROM (SELECT request_id, string_agg(coalesce(title, ''), ' ' ORDER BY rank) AS titles FROM ann GROUP BY request_id) a
   LEFT JOIN req r ON r.request_id = a.request_id""",
     "filter_interactions": _with("pairs") + "SELECT user_id, item_id, rating, n_reviews FROM pairs",
+    "also_reviewed_items": _with("pairs") + """SELECT item_id, rank, related_item_id, n_common, similarity
+  FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, related_item_id)::INTEGER AS rank
+        FROM (SELECT x.item_id, x.related_item_id, x.n_common, round(x.n_common / sqrt(a.n * b.n), 9) AS similarity
+              FROM (SELECT p.item_id, q.item_id AS related_item_id, count(*)::BIGINT AS n_common
+                    FROM pairs p JOIN pairs q ON p.user_id = q.user_id AND p.item_id <> q.item_id GROUP BY ALL) x
+              JOIN (SELECT item_id, count(*)::DOUBLE AS n FROM pairs GROUP BY item_id) a ON a.item_id = x.item_id
+              JOIN (SELECT item_id, count(*)::DOUBLE AS n FROM pairs GROUP BY item_id) b ON b.item_id = x.related_item_id
+              WHERE x.n_common >= 2)) WHERE rank <= 10""",
     "resolve_request_users": _with("pairs") + """SELECT request_id, user_id FROM searchable
   WHERE user_id IN (SELECT user_id FROM pairs)""",
     "known_candidates": _with("pairs") + """SELECT request_id, item_id, rank, semantic_score FROM candidates

@@ -30,6 +30,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "requests": _schema(("request_id", _L), ("user_id", _S), ("query", _S), ("query_vec", _VEC),
                         ("requested_at", _TS), ("received_at", _TS)),
     "completions": _schema(("request_id", _L), ("attempt", _I), ("raw_text", _S), ("finished_at", _TS)),
+    "listing_vectors": _schema(("listing_id", _L), ("embedding", _VEC)),
 }
 
 

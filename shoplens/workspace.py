@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CODE_HASH: str | None = None
 
-SOURCE_TABLES = ("products", "reviews", "item_embeddings", "requests", "completions")
+SOURCE_TABLES = ("products", "reviews", "item_embeddings", "requests", "completions", "listing_vectors")
 #: What is trained on reviews and kept until they or the settings change, whatever else does.
-MODEL_TABLES = ("interaction_pairs", "interactions", "user_lookup", "item_lookup", "ratings", "als_model")
+MODEL_TABLES = ("interaction_pairs", "interactions", "user_lookup", "item_lookup", "ratings", "als_model", "als_model_tuned")
 
 
 def code_version() -> str:

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shoplens.operators import search
+from shoplens.operators import cells, search
 
 
 def _data(spark, n_q=23, n_i=157, dims=8, seed=3):
@@ -72,30 +73,41 @@ def test_top_dot_products_ties_to_lower_item(spark):
     assert [(r["user_idx"], r["item_idx"]) for r in got] == [(0, 2), (0, 5), (0, 1), (1, 0), (1, 1), (1, 2)]
 
 
-def test_ivf_search_recall(spark):
-    rng = np.random.default_rng(11)
-    centres = rng.normal(size=(12, 8))
-    e = centres[rng.integers(0, 12, 400)] + 0.25 * rng.normal(size=(400, 8))
-    q = centres[rng.integers(0, 12, 40)] + 0.25 * rng.normal(size=(40, 8))
-    e /= np.linalg.norm(e, axis=1, keepdims=True)
-    queries = spark.createDataFrame([(int(i), [float(x) for x in v]) for i, v in enumerate(q)],
-                                    "request_id bigint, query_vec array<float>")
-    items = spark.createDataFrame([(f"it{j:04d}", f"t{j}", [float(x) for x in v]) for j, v in enumerate(e)],
-                                  "item_id string, title string, embedding array<float>")
-    exact = search.semantic_search(queries, items, k=10).select("request_id", "item_id")
-    approx = search.ivf_search(queries, items, k=10)
-    assert approx.groupBy("request_id").count().filter("count != 10").count() == 0
-    hits = approx.join(exact, ["request_id", "item_id"]).count()
-    assert hits / exact.count() >= 0.95
-    scores = approx.join(search.cosine_scores(queries, items), ["request_id", "item_id"])
-    assert scores.filter("abs(semantic_score - score) > 1e-9").count() == 0
-
-
-def test_ivf_splits_large_cells_without_changing_results(spark):
-    q, e, queries, items = _data(spark, n_q=30, n_i=300, dims=8, seed=5)
-    cells, centres = search.train_ivf(items, n_lists=4)
-    whole = search.ivf_probe(queries, cells, centres, k=10, n_probe=2)
-    split = search.ivf_probe(queries, cells, centres, k=10, n_probe=2, max_block_rows=7, max_cell_rows=16)
-    a = {(r["request_id"], r["rank"]): r["item_id"] for r in whole.collect()}
-    b = {(r["request_id"], r["rank"]): r["item_id"] for r in split.collect()}
-    assert a == b and len(a) == 300
+def _clustered(spark, n, n_lines=40, dims=8, seed=11):
+    """Listings in lines of close vectors, one line holding a third, and queries near them."""
+    rng = np.random.default_rng(seed)
+    lines = rng.normal(size=(n_lines, dims))
+    own = np.where(rng.random(n) < 0.33, 0, rng.integers(0, n_lines, n))
+    items = [(int(i), [float(x) for x in v]) for i, v in enumerate(lines[own] + 0.2 * rng.normal(size=(n, dims)))]
+    queries = [(int(i), [float(x) for x in v]) for i, v in enumerate(lines[rng.integers(0, n_lines, 60)] + 0.2 * rng.normal(size=(60, dims)))]
+    return (spark.createDataFrame(queries, "request_id bigint, query_vec array<float>"),
+            spark.createDataFrame(items, "listing_id bigint, embedding array<float>"))
+
+
+@pytest.mark.parametrize("params", [cells.CellParams(), cells.CellParams(block_rows=150, query_rows=20)])
+def test_cell_search_recall_and_scores(spark, params):
+    queries, items = _clustered(spark, 3000)
+    leaves, centres = cells.build_cells(items, "listing_id", params)
+    got = cells.search_cells(queries, leaves, centres, 10, params).toPandas()
+    named = items.select(F.col("listing_id").alias("item_id"), F.lit("").alias("title"), "embedding")
+    exact = search.semantic_search(queries, named, k=10).toPandas()
+    assert (got.groupby("request_id").id.nunique() == 10).all() and got.request_id.nunique() == 60
+    both = got.merge(exact, left_on=["request_id", "id"], right_on=["request_id", "item_id"])
+    assert len(both) >= 0.95 * len(exact) and np.allclose(both.semantic_score_x, both.semantic_score_y, atol=1e-9)
+    ranked = got.sort_values(["request_id", "semantic_score", "id"], ascending=[True, False, True])
+    assert (ranked["rank"].to_numpy().reshape(60, 10) == np.arange(1, 11)).all()
+
+
+def test_compared_share_falls_as_the_catalogue_grows(spark):
+    shares = []
+    for n in (500, 5000, 50_000):
+        queries, items = _clustered(spark, n)
+        shares.append(cells.compared_share(queries, *cells.build_cells(items, "listing_id"), 10))
+    assert shares[0] > 1.2 * shares[1] and shares[1] > 1.5 * shares[2] > 0, shares
+
+
+def test_cell_search_of_small_catalogues(spark):
+    queries, items = _clustered(spark, 4)
+    assert cells.search_cells(queries, *cells.build_cells(items, "listing_id"), 10).count() == 240
+    assert cells.search_cells(queries, *cells.build_cells(items.limit(0), "listing_id"), 10).count() == 0
+    assert cells.search_cells(queries.limit(0), *cells.build_cells(items, "listing_id"), 10).count() == 0

@@ -1,8 +1,9 @@
 """Streaming jobs end with the batch tables, across restarts and out-of-order arrival."""
 
+import datetime
 import os
+import shutil
 
-import datetime
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -127,12 +128,18 @@ def test_request_stream_serves_each_request_once(spark, scratch_dir):
     _same(got, want)
 
 
+def _copy_tables(source, target, *names):
+    """Copy table files without their permissions, which may forbid writing."""
+    os.makedirs(target, exist_ok=True)
+    for name in names:
+        shutil.copyfile(f"{source}/{name}.parquet", f"{target}/{name}.parquet")
+
+
 def test_registered_stream_goes_on_when_a_file_arrives(spark, scratch_dir):
-    import shutil
     from shoplens.plans import streams
     from shoplens.workspace import Store
     base = scratch_dir + "/base"
-    shutil.copytree(data_dir("odd"), base, ignore=shutil.ignore_patterns("reviews.parquet"))
+    _copy_tables(data_dir("odd"), base, "products", "requests")
     raw = spark.read.parquet(data_dir("odd") + "/reviews.parquet")
     for half in (0, 1):
         raw.where(F.pmod(F.xxhash64("review_id"), F.lit(2)) == half).coalesce(1).write.mode("append").parquet(
@@ -144,12 +151,11 @@ def test_registered_stream_goes_on_when_a_file_arrives(spark, scratch_dir):
 
 
 def test_new_requests_do_not_retrain_the_model(spark, scratch_dir):
-    import shutil
     from shoplens.workspace import Store
     base = scratch_dir + "/base"
-    shutil.copytree(data_dir("odd"), base)
+    _copy_tables(data_dir("odd"), base, "products", "reviews", "item_embeddings", "requests", "completions")
     before = Store(spark, base)
-    shutil.copy(data_dir("sf0.001") + "/requests.parquet", base + "/requests.parquet")
+    _copy_tables(data_dir("sf0.001"), base, "requests")
     after = Store(spark, base)
     assert before.path("als_model") == after.path("als_model") and before.path("requests") != after.path("requests")
 
