@@ -32,7 +32,7 @@ def filter_interactions(current: DataFrame, min_user: int = 1, min_item: int = 1
         pairs = pairs.join(users, "user_id", "left_semi")
     if min_item > 1:
         pairs = pairs.join(items, "item_id", "left_semi")
-    return pairs
+    return pairs.select("user_id", "item_id", "rating", "n_reviews")
 
 
 def dense_ids(values: DataFrame, id_col: str, idx_col: str, n_partitions: int | None = None) -> DataFrame:

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.rewrite import parse_rewrite, rewrite_prompt
 from ..functions.text import feature_tags
-
-_MODELS: dict = {}
+from .workers import once_per_worker
 
 
 def rewrite_prompts(docs: DataFrame) -> DataFrame:
@@ -25,15 +24,6 @@ def rewrite_prompts(docs: DataFrame) -> DataFrame:
     return docs.select("request_id", "query", rewrite_prompt("query", "overview", "why_best_overall").alias("prompt"))
 
 
-def _cached(factory: Callable):
-    key = id(factory), getattr(factory, "__qualname__", repr(factory))
-    model = _MODELS.get(key)
-    if model is None:
-        model = factory()
-        _MODELS[key] = model
-    return model
-
-
 def generate_text(prompts: DataFrame, generator_factory: Callable, prompt_col: str = "prompt",
                   max_new_tokens: int = 220, batch_size: int = 8, attempt: int = 1) -> DataFrame:
     """Greedy completion of every prompt, returning only the new text.
@@ -46,8 +36,10 @@ def generate_text(prompts: DataFrame, generator_factory: Callable, prompt_col: s
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in prompts.schema.fields if f.name in keys)
     schema = (schema + ", " if schema else "") + "attempt int, raw_text string"
 
+    loaded = once_per_worker(generator_factory)
+
     def run(batches):
-        model = _cached(generator_factory)
+        model = loaded()
         for pdf in batches:
             texts = pdf[prompt_col].fillna("").tolist()
             outs: list[str] = []
