@@ -8,6 +8,7 @@ document is scored. One junk passage can so mark a long text.
 
 Null and empty texts are one empty passage. Repeated rows score alike. With
 labels of one class only, or none, every score is near that class, or 0.5.
+Very long texts are scored whole, with about 30 bytes of memory for each of their bytes.
 """
 
 from __future__ import annotations

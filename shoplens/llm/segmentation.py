@@ -13,7 +13,8 @@ The public model at hand merges pairs and has no piece probabilities; a piece's
 weight is the inverse of its rank in the vocabulary, as word counts have it.
 Characters outside the vocabulary are spelt in bytes. Samples depend on the row
 key and the seed alone. Null and empty texts have one empty segmentation. Texts
-with fewer ways to cut than asked for give all of them.
+with fewer ways to cut than asked for give all of them. Very long texts are
+segmented whole; a word without any space takes about 40 microseconds a character.
 """
 
 from __future__ import annotations
