@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import annotate as an
-from ..operators import (catalog, cells, collaborative, demand, explain, fold_in, index, ranking, related, requests, reviews,
-                         rewrite, search, tuning)
+from ..operators import (catalog, cells, collaborative, demand, diversity, explain, fold_in, index, keywords, ranking, related,
+                         requests, reviews, rewrite, search, tuning)
 from ..sources.files import write_csv, write_json
 from .context import Pipeline
 
@@ -186,6 +186,18 @@ def approx_semantic_search_large(spark: SparkSession, base_dir: str) -> DataFram
     return cells.search_cells(p.searchable(), *p.listing_cells(), p.settings.search.top_k).withColumnRenamed("id", "listing_id")
 
 
+def keyword_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten best products per request by common words; also serves requests whose vector failed."""
+    p = _p(spark, base_dir)
+    return keywords.keyword_search(p.requests(), p.products_current(), p.settings.search.top_k)
+
+
+def diverse_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten relevant products per request that are no near-copies of each other."""
+    p = _p(spark, base_dir)
+    return diversity.diverse_results(p.candidates(), p.index(), p.settings.search.top_k)
+
+
 def candidate_score_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per request, the number and spread of candidate scores."""
     return ranking.score_ranges(_p(spark, base_dir).candidates())
