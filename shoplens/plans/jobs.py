@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import annotate as an
 from ..operators import (catalog, cells, collaborative, demand, diversity, explain, fold_in, index, keywords, ranking, related,
-                         requests, reviews, rewrite, search, tuning)
+                         requests, reviews, rewrite, search, spelling, tuning)
 from ..sources.files import write_csv, write_json
 from .context import Pipeline
 
@@ -192,6 +192,12 @@ def keyword_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return keywords.keyword_search(p.requests(), p.products_current(), p.settings.search.top_k)
 
 
+def correct_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suggestions for queries with words that no product contains but nearly spells."""
+    p = _p(spark, base_dir)
+    return spelling.correct_queries(p.requests(), p.products_current())
+
+
 def diverse_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten relevant products per request that are no near-copies of each other."""
     p = _p(spark, base_dir)

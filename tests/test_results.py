@@ -1,4 +1,4 @@
-"""Diverse results against a plain greedy loop, keyword search against brute-force BM25."""
+"""Diverse results, keyword search and corrected queries against plain loops over all rows."""
 
 import math
 import random
@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shoplens.operators import diversity, keywords
+from shoplens.operators import diversity, keywords, spelling
 
 
 def test_diverse_results_equal_a_plain_loop(spark):
@@ -62,3 +62,45 @@ def test_keyword_search_equals_brute_force(spark, monkeypatch):
         ranked = sorted((-round(s, 9), i) for i, s in scores.items())[:10]
         want |= {(n, rank + 1, i, titles[i], round(-s, 6)) for rank, (s, i) in enumerate(ranked)}
     assert {(*tuple(r)[:4], round(r.keyword_score, 6)) for r in got} == want
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_corrected_queries_equal_brute_force(spark):
+    rng = random.Random(12)
+
+    def word(n):
+        return "".join(rng.choice("abcé") for _ in range(n))
+
+    known = [word(rng.randrange(1, 13)) for _ in range(150)] + ["b" * 400, "usb3"]
+    products = [" ".join(rng.choices(known, k=6)) for _ in range(120)] + [" ".join(known), None, ""]
+    typed = []
+    for _ in range(200):  # made-up misspellings
+        w = list(rng.choice(known[:150]))
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(w) + 1)
+            w[at:at + rng.randrange(2)] = [rng.choice("abcé")] * rng.randrange(2)
+        typed.append("".join(w))
+    queries = [None, "", "?!", "usb4", "B" * 401, *(rng.choice([" ", ", "]).join(rng.choices(typed, k=3)) for _ in range(150))]
+    held = Counter(w for text in products if text for w in set(text.split()))
+    want = {}
+    for own in ((q or "").lower().replace(",", " ").replace("?!", "").split() for q in queries):
+        fixed, changed = [], 0
+        for w in own:
+            near = [] if w in held or re.search(r"\d", w) else [
+                (d, -n, k) for k, n in held.items() if abs(len(k) - len(w)) <= 2 and k != "usb3" and (d := _edits(w, k)) <= min(2, len(w) // 3)]
+            fixed.append(min(near)[2] if near else w)
+            changed += bool(near)
+        if own:
+            want[" ".join(own)] = (" ".join(fixed), changed)
+    got = spelling.correct_queries(spark.createDataFrame([(q,) for q in queries], "query string"),
+                                   spark.createDataFrame([(t,) for t in products], "product_text string")).collect()
+    assert len(got) == len(want) and {r.query_text: (r.suggestion, r.n_changed) for r in got} == want
+    assert sum(changed for _, changed in want.values()) > 50
