@@ -19,8 +19,6 @@ shorter vector counts as padded with zeros. Ties go to the smaller id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
