@@ -81,11 +81,14 @@ class Pipeline:
         """Two-level index of the catalogue, for approximate search."""
         return self._cells("item", lambda: self.index())
 
+    def usable_listings(self) -> DataFrame:
+        """Marketplace listings with a usable vector, repeated exports counted once."""
+        return (self.source("listing_vectors").dropDuplicates(["listing_id"])
+                .where(vector_problem("embedding", self.settings.search.dims).isNull()))
+
     def listing_cells(self) -> tuple[DataFrame, DataFrame]:
-        """Two-level index of the marketplace listings, repeated exports counted once."""
-        dims = self.settings.search.dims
-        return self._cells("listing", lambda: self.source("listing_vectors").dropDuplicates(["listing_id"])
-                           .where(vector_problem("embedding", dims).isNull()))
+        """Two-level index of the usable marketplace listings."""
+        return self._cells("listing", self.usable_listings)
 
     def _cells(self, kind: str, vectors) -> tuple[DataFrame, DataFrame]:
         names = f"{kind}_leaves", f"{kind}_cells"

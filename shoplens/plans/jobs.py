@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import annotate as an
-from ..operators import (catalog, cells, collaborative, demand, diversity, explain, fold_in, index, keywords, ranking, related,
-                         requests, reviews, rewrite, search, spelling, tuning)
+from ..operators import (catalog, cells, collaborative, demand, diversity, explain, fold_in, history, index, keywords, listings,
+                         opinions, ranking, related, requests, reviews, rewrite, rings, search, spelling, tuning)
 from ..sources.files import write_csv, write_json
 from .context import Pipeline
 
@@ -84,6 +84,24 @@ def trust_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviews.trust_labels(p.source("products"), p.review_stats())
 
 
+def review_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of accounts that review mostly the same products at the same time, to be checked."""
+    return rings.review_rings(_p(spark, base_dir).reviews_current())
+
+
+def feature_opinions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings by buyers who write about a feature, per product and feature tag."""
+    p = _p(spark, base_dir)
+    return opinions.feature_opinions(p.reviews_current(), p.review_stats(), p.product_annotations())
+
+
+def stats_at_search_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyer statistics of every candidate as they stood when the search was made."""
+    p = _p(spark, base_dir)
+    asked = p.candidates().select("request_id", "item_id", "rank").join(p.requests().select("request_id", "requested_at"), "request_id")
+    return history.stats_at(asked, p.source("reviews"))
+
+
 # --- vectors and index --------------------------------------------------------
 
 def invalid_item_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,6 +204,11 @@ def approx_semantic_search_large(spark: SparkSession, base_dir: str) -> DataFram
     return cells.search_cells(p.searchable(), *p.listing_cells(), p.settings.search.top_k).withColumnRenamed("id", "listing_id")
 
 
+def group_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marketplace listings of the same product, grouped, so that search can show each product once."""
+    return listings.group_listings(_p(spark, base_dir).usable_listings())
+
+
 def keyword_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten best products per request by common words; also serves requests whose vector failed."""
     p = _p(spark, base_dir)

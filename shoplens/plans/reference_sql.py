@@ -22,9 +22,12 @@ def _q(s: str) -> str:
 _TAGS_LIST = "[" + ", ".join(_q(t) for t, _ in config.FEATURE_PATTERNS) + "]"
 
 
-def _tags_expr(text: str) -> str:
-    cases = ", ".join(f"CASE WHEN regexp_matches({text}, {_q(p)}) THEN {_q(t)} END"
-                      for t, p in config.FEATURE_PATTERNS)
+# The tags of reviews: "anc" counts only as a word.
+ANC_WORD = [(t, r"noise cancell|\banc\b" if t == "noise cancelling" else p) for t, p in config.FEATURE_PATTERNS]
+
+
+def _tags_expr(text: str, patterns=config.FEATURE_PATTERNS) -> str:
+    cases = ", ".join(f"CASE WHEN regexp_matches({text}, {_q(p)}) THEN {_q(t)} END" for t, p in patterns)
     return f"list_filter([{cases}], lambda x: x IS NOT NULL)"
 
 
@@ -273,6 +276,45 @@ QUERIES: dict[str, str] = {
               JOIN (SELECT item_id, count(*)::DOUBLE AS n FROM pairs GROUP BY item_id) a ON a.item_id = x.item_id
               JOIN (SELECT item_id, count(*)::DOUBLE AS n FROM pairs GROUP BY item_id) b ON b.item_id = x.related_item_id
               WHERE x.n_common >= 2)) WHERE rank <= 10""",
+    "review_rings": _with("current_reviews").replace("WITH ", "WITH RECURSIVE ", 1) + """, visits AS (
+  SELECT user_id, item_id, reviewed_at FROM current_reviews WHERE user_id IS NOT NULL),
+n_items AS (SELECT user_id, count(DISTINCT item_id) AS n FROM visits GROUP BY user_id),
+links AS (
+  SELECT a, b FROM (SELECT x.user_id AS a, y.user_id AS b, count(DISTINCT x.item_id) AS m FROM visits x JOIN visits y
+    ON x.item_id = y.item_id AND x.user_id <> y.user_id AND abs(epoch_us(x.reviewed_at) - epoch_us(y.reviewed_at)) <= 2592000000000
+    GROUP BY ALL HAVING m >= 2) JOIN n_items p ON p.user_id = a JOIN n_items q ON q.user_id = b
+  WHERE 2 * m >= p.n AND 2 * m >= q.n),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b),
+ring AS (SELECT a AS user_id, least(a, min(b)) AS ring_id FROM reach GROUP BY a)
+SELECT user_id, ring_id, count(*) OVER (PARTITION BY ring_id)::BIGINT AS n_members,
+       (SELECT count(*) FROM links WHERE a = user_id)::BIGINT AS n_links FROM ring""",
+    "feature_opinions": _with("stats") + f"""SELECT m.item_id, m.tag, m.n_reviews, m.avg_rating,
+  round(m.avg_rating - s.avg_rating, 9) AS rating_gap, coalesce(list_contains(f.key_features, m.tag), false) AS claimed
+  FROM (SELECT item_id, tag, count(*)::BIGINT AS n_reviews, avg(rating) AS avg_rating
+        FROM (SELECT item_id, rating, unnest({_tags_expr("lower(coalesce(title, '') || ' ' || coalesce(body, ''))", ANC_WORD)}) AS tag
+              FROM current_reviews) GROUP BY item_id, tag) m
+  JOIN stats s USING (item_id) LEFT JOIN (
+    SELECT c.item_id, {_tags_expr("lower(coalesce(c.title, '') || ' ' || t.product_text)")} AS key_features
+    FROM cur_products c JOIN product_texts t USING (item_id)) f USING (item_id)""",
+    "stats_at_search_time": _with("candidates") + """SELECT c.request_id, c.item_id, c.rank, s.avg_rating, s.review_count,
+  s.total_helpful_votes, s.verified_purchase_ratio
+  FROM candidates c LEFT JOIN (
+    SELECT request_id, item_id, avg(rating) AS avg_rating, count(*)::BIGINT AS review_count,
+           sum(coalesce(helpful_votes, 0))::BIGINT AS total_helpful_votes, avg(coalesce(verified, false)::INT::DOUBLE) AS verified_purchase_ratio
+    FROM (SELECT q.request_id, r.*, row_number() OVER (PARTITION BY q.request_id, r.review_id ORDER BY r.version DESC) AS _rn
+          FROM searchable q JOIN reviews r ON r.loaded_at <= q.requested_at)
+    WHERE _rn = 1 AND item_id IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY request_id, item_id) s
+  ON s.request_id = c.request_id AND s.item_id = c.item_id""",
+    "trending_queries": _with("req") + f""", daily AS (
+  SELECT day, query_text, count(*)::BIGINT AS n_requests FROM (
+    SELECT requested_at::DATE AS day, trim(regexp_replace(lower(coalesce(query, '')), '{WS}+', ' ', 'g')) AS query_text FROM req)
+  WHERE query_text <> '' GROUP BY day, query_text)
+SELECT day, rank, query_text, n_requests, usual, rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC, query_text)::INT AS rank FROM (
+    SELECT a.day, a.query_text, a.n_requests, coalesce(sum(b.n_requests), 0)::DOUBLE / 7 AS usual,
+           round(a.n_requests - coalesce(sum(b.n_requests), 0)::DOUBLE / 7, 9) AS rise
+    FROM daily a LEFT JOIN daily b ON b.query_text = a.query_text AND b.day BETWEEN a.day - 7 AND a.day - 1
+    GROUP BY a.day, a.query_text, a.n_requests) WHERE rise > 0) WHERE rank <= 10""",
     "resolve_request_users": _with("pairs") + """SELECT request_id, user_id FROM searchable
   WHERE user_id IN (SELECT user_id FROM pairs)""",
     "known_candidates": _with("pairs") + """SELECT request_id, item_id, rank, semantic_score FROM candidates
