@@ -111,3 +111,30 @@ def test_cell_search_of_small_catalogues(spark):
     assert cells.search_cells(queries, *cells.build_cells(items, "listing_id"), 10).count() == 240
     assert cells.search_cells(queries, *cells.build_cells(items.limit(0), "listing_id"), 10).count() == 0
     assert cells.search_cells(queries.limit(0), *cells.build_cells(items, "listing_id"), 10).count() == 0
+
+
+def test_large_search_returns_only_the_best_of_each_query(spark):
+    """Tasks hand on ``k`` rows per query and not ``k`` per part of the index, and skip no item that belongs to them."""
+    rng = np.random.default_rng(5)
+    lines = rng.normal(size=(30, 8))
+    e = (lines[rng.integers(0, 30, 6000)] + 0.3 * rng.normal(size=(6000, 8))).astype(np.float32)
+    e[4000:4040] = e[7]  # exact ties
+    q = (lines[rng.integers(0, 30, 1100)] + 0.3 * rng.normal(size=(1100, 8))).astype(np.float32)
+    q[0] = e[7]
+    queries = spark.createDataFrame([(2 ** 60 + i, v.tolist()) for i, v in enumerate(q)], "request_id bigint, query_vec array<float>")
+    items = spark.createDataFrame([(f"it{j:04d}", v.tolist()) for j, v in enumerate(e)], "item_id string, embedding array<float>")
+    got = search.blocked_scores(queries, items, k=10).toPandas()
+    assert len(got) == 11_000
+    found = got.sort_values(["request_id", "rank"]).groupby("request_id").item_id.agg(list)
+    want = _brute(q, e, 10)
+    assert all(found[2 ** 60 + i] == [item for item, _ in rows] for i, rows in want.items())
+
+
+def test_dot_products_of_a_large_catalogue(spark):
+    rng = np.random.default_rng(6)
+    u, v = (np.abs(rng.normal(size=(n, 5))).astype(np.float32) for n in (1100, 5000))
+    users = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(u)], "user_idx int, features array<float>")
+    items = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "item_idx int, features array<float>")
+    got = search.top_dot_products(users, items, 10).toPandas().sort_values(["user_idx", "rank"])
+    scores = (u.astype(float) @ v.T.astype(float)).astype(np.float32)
+    assert (got.item_idx.to_numpy().reshape(1100, 10) == np.argsort(-scores, axis=1, kind="stable")[:, :10]).all()
