@@ -138,3 +138,13 @@ def test_dot_products_of_a_large_catalogue(spark):
     got = search.top_dot_products(users, items, 10).toPandas().sort_values(["user_idx", "rank"])
     scores = (u.astype(float) @ v.T.astype(float)).astype(np.float32)
     assert (got.item_idx.to_numpy().reshape(1100, 10) == np.argsort(-scores, axis=1, kind="stable")[:, :10]).all()
+
+
+def test_cell_search_copies_no_vectors(spark):
+    """Queries come to the vectors, which stay where they are however many queries there are."""
+    queries, items = _clustered(spark, 500)
+    queries = queries.withColumn("request_id", F.col("request_id") + 2 ** 60)
+    leaves, centres = cells.build_cells(items, "listing_id")
+    found = cells.search_cells(queries, leaves, centres, 10)
+    assert "sequence(0" not in found._jdf.queryExecution().toString()
+    assert {r.request_id for r in found.collect()} == {2 ** 60 + i for i in range(60)}
