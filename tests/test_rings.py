@@ -101,3 +101,13 @@ def test_listing_groups_equal_a_comparison_of_all_pairs(spark, params):
     assert len(set(names)) > 20 and sorted(i for i, _, _ in found) == sorted(ids)
     assert len(want & set(found)) >= 0.99 * len(want)
     assert listings.group_listings(df.limit(0), params).count() == 0
+
+
+def test_listings_are_compared_one_cut_at_a_time(spark):
+    """Only one copy of the vectors is shuffled at once, and the session's setting is left as it was."""
+    rows = [(i, [1.0, i % 2 * 1.0, 0.1 * (i % 3 == 0)]) for i in range(12)]
+    before = spark.conf.get(listings.DROP_SHUFFLES)
+    found = listings.alike_links(spark.createDataFrame(rows, "listing_id bigint, embedding array<float>"), listings.GroupParams(cuts=3))
+    assert "posexplode" not in found._jdf.queryExecution().toString()
+    assert {(r.a % 2, r.b % 2) for r in found.collect()} == {(0, 0), (1, 1)}
+    assert spark.conf.get(listings.DROP_SHUFFLES) == before
