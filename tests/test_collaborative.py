@@ -92,3 +92,11 @@ def test_sample_flatten_and_decode(spark, planted):
     items = spark.createDataFrame([], "item_idx int, item_id string")
     decoded = cf.decode_ids(flat, users, items)
     assert decoded.count() == 15 and decoded.filter("user_id is null").count() == 3
+
+
+def test_pairs_keep_titles_so_that_ranking_needs_no_second_search(spark):
+    found = spark.createDataFrame([(1, "a", 1, 0.5, "A"), (1, "b", 2, 0.4, "B")],
+                                  "request_id bigint, item_id string, rank int, semantic_score double, title string")
+    known = cf.known_candidates(found, spark.createDataFrame([("b",)], "item_id string"), "title")
+    pairs = cf.scoring_pairs(known, spark.createDataFrame([(1, "u")], "request_id bigint, user_id string"), "title")
+    assert [(r.item_id, r.user_id, r.title) for r in pairs.collect()] == [("b", "u", "B")]
