@@ -148,3 +148,8 @@ def test_cell_search_copies_no_vectors(spark):
     found = cells.search_cells(queries, leaves, centres, 10)
     assert "sequence(0" not in found._jdf.queryExecution().toString()
     assert {r.request_id for r in found.collect()} == {2 ** 60 + i for i in range(60)}
+
+
+def test_blocks_need_few_copies_of_the_index():
+    n_blocks, n_chunks = search.plan_blocks(200_000, 500_000, 12)
+    assert n_blocks * 500_000 + n_chunks * 200_000 < 10 * 700_000
