@@ -11,7 +11,7 @@ def _plan(df) -> str:
 def test_search_has_no_cartesian_product(spark):
     plan = _plan(jobs.semantic_search(spark, data_dir("sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "FlatMapCoGroupsInPandas" in plan
+    assert "MapInArrow" in plan
 
 
 def test_ranking_windows_are_partitioned_by_request(spark):
