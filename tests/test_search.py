@@ -153,3 +153,10 @@ def test_cell_search_copies_no_vectors(spark):
 def test_blocks_need_few_copies_of_the_index():
     n_blocks, n_chunks = search.plan_blocks(200_000, 500_000, 12)
     assert n_blocks * 500_000 + n_chunks * 200_000 < 10 * 700_000
+
+
+def test_every_pair_needs_few_copies_of_both_tables():
+    for n_queries, n_items in ((200_000, 500_000), (1_200_000, 3_000_000)):
+        n_blocks, n_chunks = search.plan_blocks(n_queries, n_items, 12, every_pair=True)
+        assert n_blocks * n_chunks >= 12
+        assert n_blocks * n_items + n_chunks * n_queries < 10 * (n_queries + n_items)
