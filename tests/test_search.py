@@ -1,6 +1,7 @@
 """Blocked search equals brute force, whatever the block and chunk plan."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,3 +161,24 @@ def test_every_pair_needs_few_copies_of_both_tables():
         n_blocks, n_chunks = search.plan_blocks(n_queries, n_items, 12, every_pair=True)
         assert n_blocks * n_chunks >= 12
         assert n_blocks * n_items + n_chunks * n_queries < 10 * (n_queries + n_items)
+
+
+def test_worse_items_are_dropped_without_ranking_all(monkeypatch):
+    """Only the final best are put in order; exact ties, of which any number may exist, still take no more room."""
+    rng = np.random.default_rng(8)
+    q, x = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (rng.normal(size=(300, 8)), rng.normal(size=(40_000, 8))))
+    for ties in (False, True):
+        if ties:
+            x[:] = x[0]
+        ranked = []
+        keep_best = search._Best.keep_best
+        with monkeypatch.context() as m:
+            m.setattr(search._Best, "keep_best", lambda self: ranked.append(self.n_found) or keep_best(self))
+            block = search._Best(pa.array(range(300)), q, 10, True, np.zeros((0, 1)))
+            for start in range(0, len(x), 1000):
+                block.add(pa.table([pa.array(range(start, start + 1000))], names=["0"]), x[start:start + 1000])
+                assert block.n_found <= block.room
+            found = [pa.chunked_array([part[1]]) if isinstance(part[1], pa.Array) else part[1] for part in block.results()]
+        got = np.concatenate([part.to_numpy() for part in found]).reshape(300, 10)
+        assert (got == np.argsort(-np.round(q @ x.T, 12), axis=1, kind="stable")[:, :10]).all()
+        assert ties or ranked == [3000]
