@@ -182,3 +182,41 @@ def test_worse_items_are_dropped_without_ranking_all(monkeypatch):
         got = np.concatenate([part.to_numpy() for part in found]).reshape(300, 10)
         assert (got == np.argsort(-np.round(q @ x.T, 12), axis=1, kind="stable")[:, :10]).all()
         assert ties or ranked == [3000]
+
+
+def _topics(n_queries, n_items, seed=12):
+    """Queries and items around 40 directions; many queries are equal, and some have no direction."""
+    rng = np.random.default_rng(seed)
+    lines = rng.normal(size=(40, 16))
+    q, e = (lines[rng.integers(0, 40, n)] + 0.2 * rng.normal(size=(n, 16)) for n in (n_queries, n_items))
+    q[:n_queries // 4] = q[0]
+    q[-5:] = 0
+    return q.astype(np.float32), e.astype(np.float32)
+
+
+def test_items_are_sent_only_where_they_can_matter(spark):
+    """More queries need more blocks, but an item is not copied to all of them."""
+    q, e = _topics(4000, 6000)
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(q[:-5])], "request_id bigint, query_vec array<float>")
+    items = spark.createDataFrame([(f"it{j:04d}", v.tolist()) for j, v in enumerate(e)], "item_id string, embedding array<float>")
+    seeds = spark.sparkContext.broadcast(search._matrix(pa.array(e.tolist()), True))
+    block, needed_by = search._deal(queries, len(q) - 5, 16, 10, "request_id", "query_vec", "embedding", True, seeds)
+    held = [r["count"] for r in queries.groupBy(block.alias("block")).count().collect()]
+    assert len(held) == 16 and max(held) < 2 * len(q) / 16
+    assert items.select(F.explode(needed_by)).count() < 4 * len(e)
+
+
+def test_dealt_queries_miss_no_item(spark):
+    q, e = _topics(3000, 5000)
+    users = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(q)], "user_idx int, features array<float>")
+    items = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(e)], "item_idx int, features array<float>")
+    got = search.top_dot_products(users, items, 10).toPandas().sort_values(["user_idx", "rank"])
+    scores = np.einsum("ij,kj->ik", q.astype(float), e.astype(float)).astype(np.float32)
+    assert (got.item_idx.to_numpy().reshape(len(q), 10) == np.argsort(-scores, axis=1, kind="stable")[:, :10]).all()
+
+
+def test_queries_are_compared_with_few_items_of_other_topics():
+    q, e = (v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9) for v in _topics(4000, 6000))
+    block = search._Best(pa.array(range(len(q) - 5)), q[:-5].astype(float), 10, True, e[::2])
+    needed = block.groups.needs(e)[0]
+    assert needed.sum(0) @ np.diff(block.starts) < 0.15 * len(q) * len(e)
