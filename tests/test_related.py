@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from math import sqrt
 
+import numpy as np
 import pytest
 
 from shoplens.operators import related
@@ -42,3 +43,32 @@ def test_ten_most_similar_items_each(spark):
     df = spark.createDataFrame(rows, "user_id string, item_id string, user_idx int, item_idx int, rating double")
     assert {tuple(r) for r in related.also_reviewed(df).collect()} == want
     assert related.also_reviewed(df.limit(0)).count() == 0
+
+
+def test_blocks_and_chunks_change_no_related_items(spark):
+    rows = [(f"u{u}", f"item{i:03}", u, 900 - i, 5.0) for u, i in _reviews()]
+    df = spark.createDataFrame(rows, "user_id string, item_id string, user_idx int, item_idx int, rating double")
+    want = sorted(tuple(r) for r in related.also_reviewed(df).collect())
+    assert want and sorted(tuple(r) for r in related.also_reviewed(df, chunk=9, block_rows=120).collect()) == want
+
+
+def test_pairs_of_a_very_active_user_are_not_sent(spark):
+    """Pairs of items are counted where they are found: a user with 3,000 reviews has 4.5 million of them."""
+    pairs = spark.range(3000).selectExpr("0 AS user_idx", "cast(id AS int) AS item_idx").union(
+        spark.range(3000).selectExpr("cast(1 + id % 1000 AS int)", "cast(id AS int)"))
+    rows = pairs.selectExpr("cast(user_idx AS string) AS user_id", "format_string('%05d', item_idx) AS item_id", "user_idx", "item_idx")
+    found = related.also_reviewed(rows)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "flatten" not in plan
+    got = {(r.item_id, r["rank"], r.related_item_id, r.n_common, r.similarity) for r in found.collect()}
+    want = set()
+    for i in range(3000):
+        both = [j for j in range(i % 1000, 3000, 1000) if j != i]
+        want |= {(f"{i:05}", n + 1, f"{j:05}", 2, 1.0) for n, j in enumerate(both)}
+    assert got == want
+
+
+def test_similarities_are_rounded_as_in_sql(spark):
+    values = [2 / 2048, 3 / 1024, 1 / 3, 0.1234567885, 1.0]
+    want = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").selectExpr("round(v, 9)").collect()]
+    assert (related._rounded(np.array(values)) / 1e9).tolist() == want
