@@ -220,3 +220,15 @@ def test_queries_are_compared_with_few_items_of_other_topics():
     block = search._Best(pa.array(range(len(q) - 5)), q[:-5].astype(float), 10, True, e[::2])
     needed = block.groups.needs(e)[0]
     assert needed.sum(0) @ np.diff(block.starts) < 0.15 * len(q) * len(e)
+
+
+def test_a_larger_index_is_bounded_by_more_of_its_items(spark, monkeypatch):
+    """Bounds from few of many items are loose, and comparisons would grow faster than the index."""
+    drawn = []
+    deal = search._deal
+    monkeypatch.setattr(search, "_deal", lambda *args: drawn.append(len(args[-1].value)) or deal(*args))
+    vector = "array(cast(sin(id) AS float), cast(cos(id * 3) AS float), cast(sin(id * 7) AS float))"
+    queries = spark.range(1100).selectExpr("id AS request_id", f"{vector} AS query_vec")
+    for n in (20_000, 80_000):
+        search.blocked_scores(queries, spark.range(n).selectExpr("id AS item_id", f"{vector} AS embedding"), k=10)
+    assert drawn == [20_000, 80_000]
